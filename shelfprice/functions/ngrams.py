@@ -13,22 +13,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-class TermCounts(NamedTuple):
-    """``terms[term_ids[i]]`` occurs ``counts[i]`` times in document ``rows[i]``; ordered by row."""
+class Occurrences(NamedTuple):
+    """Occurrence ``i`` is that of ``terms[term_ids[i]]`` in document ``rows[i]``."""
 
     terms: pa.Array
     rows: np.ndarray
     term_ids: np.ndarray
-    counts: np.ndarray
 
 
-def count_ngrams(documents: pa.Array, shortest: int, longest: int) -> TermCounts:
-    """Count each document's runs of ``shortest`` to ``longest`` units. Null has none."""
+def find_ngrams(documents: pa.Array, shortest: int, longest: int) -> Occurrences:
+    """Each document's runs of ``shortest`` to ``longest`` units. Null has none."""
     alphabet, units, lengths, separator = _encode_units(documents)
     row_of = np.repeat(np.arange(len(documents)), lengths)
     units_left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(units))
 
-    spelled, occurrences = [], []
+    spelled, rows, term_ids = [], [], []
     starts, grams, names = np.arange(len(units)), units, alphabet
     for size in range(1, longest + 1):
         if size > 1:
@@ -39,11 +38,16 @@ def count_ngrams(documents: pa.Array, shortest: int, longest: int) -> TermCounts
             heads, tails = np.divmod(distinct, max(len(alphabet), 1))
             names = pc.binary_join_element_wise(names.take(heads), alphabet.take(tails), separator)
         if size >= shortest:
-            occurrences.append(row_of[starts] << 32 | grams + sum(map(len, spelled)))
+            rows.append(row_of[starts])
+            term_ids.append(grams + sum(map(len, spelled)))
             spelled.append(names)
+    return Occurrences(pa.concat_arrays(spelled), np.concatenate(rows), np.concatenate(term_ids))
 
-    pairs, counts = np.unique(np.concatenate(occurrences), return_counts=True)
-    return TermCounts(pa.concat_arrays(spelled), pairs >> 32, pairs & 0xFFFFFFFF, counts)
+
+def count_pairs(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of row and term, in that order, and how often each occurs."""
+    pairs, counts = np.unique(rows << 32 | terms, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
 def _encode_units(documents: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, str]:

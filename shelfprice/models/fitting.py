@@ -23,7 +23,7 @@ class Model(Protocol):
 
 
 class Learner(Protocol):
-    def fit(self, training: DataFrame, width: int, validation: DataFrame | None) -> Model:
+    def fit(self, training: DataFrame, width: int, validation: DataFrame | None = None) -> Model:
         """Learn ``label`` from ``inputs``; validation rows may only decide when to stop."""
 
 

@@ -42,7 +42,9 @@ class Ridge:
 
     penalty: float = 1.0
 
-    def fit(self, training: DataFrame, width: int, validation: DataFrame | None) -> LinearModel:
+    def fit(
+        self, training: DataFrame, width: int, validation: DataFrame | None = None
+    ) -> LinearModel:
         return self.solve(product_sums(training, width))
 
     def solve(self, sums: np.ndarray) -> LinearModel:
@@ -62,7 +64,9 @@ class ElasticNet:
     l1_share: float = 0.5
     iterations: int = 2000
 
-    def fit(self, training: DataFrame, width: int, validation: DataFrame | None) -> LinearModel:
+    def fit(
+        self, training: DataFrame, width: int, validation: DataFrame | None = None
+    ) -> LinearModel:
         return self.solve(product_sums(training, width))
 
     def solve(self, sums: np.ndarray) -> LinearModel:

@@ -50,7 +50,9 @@ class BoostedTrees:
     patience: int | None = None
     seed: int = SEED
 
-    def fit(self, training: DataFrame, width: int, validation: DataFrame | None) -> TreeModel:
+    def fit(
+        self, training: DataFrame, width: int, validation: DataFrame | None = None
+    ) -> TreeModel:
         if self.patience is None or validation is None or validation.isEmpty():
             return TreeModel(self._grow(training, self.trees))
         ensemble, errors = self.grow_until_stale(training, validation)
@@ -98,7 +100,9 @@ class RandomForest:
     feature_share: float = 1 / 3
     seed: int = SEED
 
-    def fit(self, training: DataFrame, width: int, validation: DataFrame | None) -> TreeModel:
+    def fit(
+        self, training: DataFrame, width: int, validation: DataFrame | None = None
+    ) -> TreeModel:
         forest = RandomForestRegressor(
             numTrees=self.trees,
             maxDepth=self.depth,

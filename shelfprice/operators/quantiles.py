@@ -21,7 +21,7 @@ from shelfprice.operators.ranking import range_slices
 # About the most histogram cells that one pass collects, over all columns together.
 CELL_BUDGET = 1 << 18
 
-# The first histogram is logarithmic between 2^-OCTAVES and 2^OCTAVES, on both sides of zero.
+# The first histogram is logarithmic: fine for sizes within this many octaves of 1, coarse beyond.
 _OCTAVES = 32
 
 
@@ -139,8 +139,10 @@ def group_medians(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFram
 def _first_histograms(values: DataFrame, width: int) -> dict[int, _Histogram]:
     value = F.col("value")
     per_octave = max(4, CELL_BUDGET // (4 * _OCTAVES * max(width, 1)))
-    octave = F.least(F.greatest(F.log2(F.abs(value)), F.lit(-_OCTAVES)), F.lit(_OCTAVES))
-    cell = F.signum(value) * F.floor((octave + _OCTAVES + 1) * per_octave)
+    octave = F.log2(F.abs(value))
+    fine = F.floor(F.least(F.greatest(octave, F.lit(-_OCTAVES)), F.lit(_OCTAVES)) * per_octave)
+    # Cells need only be told apart, not ordered: the sign goes into the fraction.
+    cell = fine + F.floor(octave / 8) + F.signum(value) / 4
     return _histograms(values, "series", cell)
 
 

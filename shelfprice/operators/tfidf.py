@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.functions.matrices import SparseRows, to_lists
-from shelfprice.functions.ngrams import count_ngrams
+from shelfprice.functions.ngrams import count_pairs, find_ngrams
 
 # The largest vocabulary that is collected and sent to every task.
 LARGEST_VOCABULARY = 1_000_000
@@ -60,11 +60,12 @@ class Vocabulary:
         terms, idf = pa.array(self.terms, pa.string()), np.array(self.idf)
         for step in _steps(documents):
             piece = documents[step]
-            found = count_ngrams(piece, self.rules.shortest, self.rules.longest)
+            found = find_ngrams(piece, self.rules.shortest, self.rules.longest)
             columns = pc.index_in(found.terms, terms).fill_null(-1).to_numpy()[found.term_ids]
             known = columns >= 0
-            rows, columns = found.rows[known], columns[known]
-            weights = found.counts[known] * idf[columns]
+            # Entries are summed in column order, so a row's bits do not depend on its batch.
+            rows, columns, counts = count_pairs(found.rows[known], columns[known])
+            weights = counts * idf[columns]
             weights /= np.sqrt(np.bincount(rows, weights * weights))[rows]
             yield SparseRows(len(piece), rows, columns, weights)
 
@@ -153,18 +154,19 @@ def most_documents(n_documents: int, share: float) -> int:
 
 
 def _count_terms(batch: pa.RecordBatch, shortest: int, longest: int) -> pa.RecordBatch:
-    found = count_ngrams(batch["document"], shortest, longest)
+    found = find_ngrams(batch["document"], shortest, longest)
+    rows, term_ids, counts = count_pairs(found.rows, found.term_ids)
 
     def per_term(weights: np.ndarray | None, dtype: type) -> np.ndarray:
-        return np.bincount(found.term_ids, weights, len(found.terms)).astype(dtype)
+        return np.bincount(term_ids, weights, len(found.terms)).astype(dtype)
 
     totals = {
         "term": found.terms,
         "doc_freq": per_term(None, np.int64),
-        "total_freq": per_term(found.counts, np.int64),
+        "total_freq": per_term(counts, np.int64),
     }
     if "label" in batch.schema.names:
-        totals["label_sum"] = per_term(batch["label"].to_numpy()[found.rows], np.float64)
+        totals["label_sum"] = per_term(batch["label"].to_numpy()[rows], np.float64)
     return pa.record_batch(totals)
 
 

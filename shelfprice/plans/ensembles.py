@@ -10,8 +10,11 @@ from shelfprice.functions.columns import array_mean
 from shelfprice.functions.prices import price_from_score, price_or_default, usable_score
 from shelfprice.models import stacking
 from shelfprice.models.fitting import mean_of
+from shelfprice.models.linear import Ridge
 from shelfprice.models.persistence import publish_model
-from shelfprice.operators.targets import priced
+from shelfprice.operators.folds import with_holdout, with_price_bins
+from shelfprice.operators.targets import labelled, priced
+from shelfprice.session import materialize
 from shelfprice.sources.location import job_folder
 from shelfprice.sources.outputs import publish_submission
 from shelfprice.sources.tables import SCORE_COLUMNS, read_table, small_table
@@ -57,6 +60,22 @@ def stacking_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.withColumn("gain", gain).where(F.lit(bool(stack.combiners)))
 
 
+def holdout_stack_score(spark: SparkSession, data_dir: str, penalty: float = 1.0) -> DataFrame:
+    """Fit one ridge combiner over all base models and measure it on a stratified held-out fifth.
+
+    Gives the SMAPE of the combiner and of the plain average, on either side of the split.
+    """
+    scores = materialize(labelled(_complete_scores(spark, data_dir)))
+    split = with_holdout(with_price_bins(scores, 10), "sample_id", stratum="price_bin")
+    split = materialize(split.withColumn("inputs", F.array(*SCORE_COLUMNS)))
+    combiner = Ridge(penalty).fit(split.where(~F.col("held_out")), len(SCORE_COLUMNS))
+    return split.groupBy("held_out").agg(
+        F.count("*").alias("n_samples"),
+        stacking.score_smape(combiner.predict(F.col("inputs"))).alias("stacked_smape"),
+        stacking.score_smape(mean_of(SCORE_COLUMNS)).alias("average_smape"),
+    )
+
+
 def stacked_submission(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

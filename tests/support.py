@@ -58,7 +58,8 @@ def current(output_dir: Path) -> Path:
 
 
 def read_csv_folder(folder: Path) -> pd.DataFrame:
-    return pd.concat(map(pd.read_csv, sorted(folder.glob("*.csv"))), ignore_index=True)
+    parts = map(pd.read_csv, sorted(folder.glob("*.csv")))
+    return pd.concat([part for part in parts if len(part)], ignore_index=True)
 
 
 def smape(predicted, actual) -> float:
