@@ -91,4 +91,5 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if parameter.default is inspect.Parameter.empty:
         command.add_argument(flag, type=kind, required=True)
     else:
-        command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
+        hint = None if parameter.default is None else f"default: {parameter.default}"
+        command.add_argument(flag, type=kind, default=parameter.default, help=hint)

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfprice.functions import patterns
-from shelfprice.functions.columns import constant_array, let, record
+from shelfprice.functions.columns import let, record
 from shelfprice.functions.patterns import DIGITS, DIGITS_AND_POINTS, WORD_CHARACTERS, WORD_END
 from shelfprice.functions.text import lowered
 
@@ -20,23 +20,23 @@ LARGEST_PACK = 100
 _COUNT = f"({DIGITS})"
 _AMOUNT = f"({DIGITS_AND_POINTS})"
 
-# Ways to state how many units a pack holds.
-PACK_PHRASINGS = (
-    rf"pack of {_COUNT}",
-    rf"{_COUNT}[-\s]pack",
-    rf"{_COUNT}\s*pcs",
-    rf"{_COUNT}\s*pieces",
-    rf"{_COUNT}\s*count",
-    rf"{_COUNT}\s*ct",
-    rf"{_COUNT}\s*pk",
-    rf"set of {_COUNT}",
-    rf"{_COUNT}\s*set",
-    rf"{_COUNT}\s*qty",
-    rf"quantity:\s*{_COUNT}",
-    rf"qty:\s*{_COUNT}",
-    rf"count:\s*{_COUNT}",
-    rf"value:\s*{_COUNT}",
-)
+# Ways to state how many units a pack holds, each under the cue that it needs.
+PACK_PHRASINGS = {
+    "pack of": rf"pack of {_COUNT}",
+    "pack": rf"{_COUNT}[-\s]pack",
+    "pcs": rf"{_COUNT}\s*pcs",
+    "pieces": rf"{_COUNT}\s*pieces",
+    "count": rf"{_COUNT}\s*count",
+    "ct": rf"{_COUNT}\s*ct",
+    "pk": rf"{_COUNT}\s*pk",
+    "set of": rf"set of {_COUNT}",
+    "set": rf"{_COUNT}\s*set",
+    "qty": rf"{_COUNT}\s*qty",
+    "quantity:": rf"quantity:\s*{_COUNT}",
+    "qty:": rf"qty:\s*{_COUNT}",
+    "count:": rf"count:\s*{_COUNT}",
+    "value:": rf"value:\s*{_COUNT}",
+}
 
 # What leads up to a brand name, and the characters that the name may then start with.
 BRAND_LEADS = {
@@ -47,19 +47,19 @@ BRAND_LEADS = {
 }
 BRAND_CHARACTERS = r"A-Za-z0-9\s&\-"
 
-# Ways to state length, width and height.
+# Ways to state length, width and height, each under the cue that it needs.
 _BY = r"\s*+x\s*+"
-_SIDE = rf"({DIGITS}[0-9.]*+)"
+_SIDE = r"([0-9](?<![0-9]\.?[0-9])[0-9.]*+)"
 _SIDE_UNIT = r'\s*+(?:inch|in|"|cm)?'
 _THREE_SIDES = _BY.join([_AMOUNT] * 3)
-DIMENSION_PHRASINGS = (
-    rf"dimensions:\s*{_THREE_SIDES}",
-    rf"size:\s*{_THREE_SIDES}",
-    rf"measurements:\s*{_THREE_SIDES}",
-    rf"{_SIDE}{_SIDE_UNIT}{_BY}{_SIDE}{_SIDE_UNIT}{_BY}{_SIDE}",
-    rf"length:\s*{_AMOUNT}[^\n]*?width:\s*{_AMOUNT}[^\n]*?height:\s*{_AMOUNT}",
-    rf"l{_BY}w{_BY}h:\s*{_THREE_SIDES}",
-)
+DIMENSION_PHRASINGS = {
+    "dimensions:": rf"dimensions:\s*{_THREE_SIDES}",
+    "size:": rf"size:\s*{_THREE_SIDES}",
+    "measurements:": rf"measurements:\s*{_THREE_SIDES}",
+    "x": rf"{_SIDE}{_SIDE_UNIT}{_BY}{_SIDE}{_SIDE_UNIT}{_BY}{_SIDE}",
+    "height:": rf"length:\s*{_AMOUNT}[^\n]*?width:\s*{_AMOUNT}[^\n]*?height:\s*{_AMOUNT}",
+    "h:": rf"l{_BY}w{_BY}h:\s*{_THREE_SIDES}",
+}
 
 # What leads up to a material, and the materials that are recognised on their own.
 MATERIAL_LEADS = (
@@ -91,11 +91,14 @@ WEIGHT_PHRASINGS = (rf"weight:\s*({_WEIGHT})", rf"({_WEIGHT})", rf"weight:\s*{_A
 
 def pack_quantity(text: Column) -> Column:
     """Units per pack, from 1 to 100; 1 if the text does not say."""
-    stated = let(
-        lowered(text),
-        lambda lower: F.coalesce(*(patterns.find(lower, phrasing) for phrasing in PACK_PHRASINGS)),
-    )
-    return F.least(F.greatest(stated.cast("double"), F.lit(1)), F.lit(LARGEST_PACK)).cast("int")
+
+    def search(lower: Column) -> Column:
+        return F.coalesce(
+            *(patterns.find(lower, phrasing, cue=cue) for cue, phrasing in PACK_PHRASINGS.items())
+        )
+
+    stated = let(lowered(text), search).cast("double")
+    return F.least(F.greatest(stated, F.lit(1)), F.lit(LARGEST_PACK)).cast("int")
 
 
 def brand(text: Column) -> Column:
@@ -132,35 +135,31 @@ def stated_unit(text: Column) -> Column:
 def dimensions(text: Column) -> Column:
     """A struct of length, width and height as stated, or nulls, and their volume, or -1."""
 
-    def sides(lower: Column, phrasing: str) -> Column:
+    def sides(lower: Column, cue: str, phrasing: str) -> Column:
         def parse(phrase: Column) -> Column:
             found = F.array(*(patterns.extract(phrase, phrasing, group) for group in (1, 2, 3)))
             parsed = F.array_compact(found.try_cast("array<double>"))
             return F.when((phrase != "") & (F.size(parsed) == 3), parsed)
 
-        return let(patterns.extract(lower, phrasing, 0), parse)
+        return let(patterns.extract(lower, phrasing, 0, cue), parse)
 
     def describe(box: Column) -> Column:
         volume = F.when(F.array_min(box) > 0, box[0] * box[1] * box[2]).otherwise(-1.0)
         return record(length=box[0], width=box[1], height=box[2], volume=volume)
 
-    first_box = let(
-        lowered(text),
-        lambda lower: F.coalesce(*(sides(lower, phrasing) for phrasing in DIMENSION_PHRASINGS)),
-    )
-    return let(first_box, describe)
+    def search(lower: Column) -> Column:
+        return F.coalesce(*(sides(lower, *entry) for entry in DIMENSION_PHRASINGS.items()))
+
+    return let(let(lowered(text), search), describe)
 
 
 def material(text: Column) -> Column:
     """What follows a lead such as "made of", else the first known material; in title case."""
     phrasings = [rf"{lead}([a-z0-9\s&'-]+)" for lead in MATERIAL_LEADS]
-    # Looking ahead finds "steel" inside "stainless steel" too.
-    known = f"{patterns.WORD_START}(?=({patterns.any_of(MATERIALS)}){WORD_END})"
 
     def search(lower: Column) -> Column:
-        mentioned = patterns.find_all(lower, known, 1)
-        in_list_order = F.array_intersect(constant_array(MATERIALS, "string"), mentioned)
-        return F.coalesce(*_short_names(lower, phrasings), F.get(in_list_order, 0))
+        known = [F.when(patterns.count_whole_word(lower, name) > 0, name) for name in MATERIALS]
+        return F.coalesce(*_short_names(lower, phrasings), *known)
 
     return F.coalesce(_title_case(let(lowered(text), search)), F.lit(UNKNOWN))
 

@@ -9,6 +9,12 @@ import pyarrow.compute as pc
 # Dense rows gathered per step of a sparse product; this many stay in the processor's cache.
 _GATHERED_ROWS = 600
 
+# From this share of non-zero cells on, dense products are faster despite the zeros.
+_DENSE_ENOUGH = 0.02
+_DENSE_STEP_CELLS = 1 << 22
+
+_ENTRY = np.dtype([("column", np.int32), ("value", np.float32)])
+
 
 def to_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """A list array whose lists all have ``width`` numbers, as a matrix."""
@@ -29,16 +35,19 @@ class SparseRows(NamedTuple):
     values: np.ndarray
 
     @classmethod
-    def from_arrow(cls, vectors: pa.StructArray) -> "SparseRows":
-        columns, values = vectors.flatten()
-        rows = np.repeat(np.arange(len(vectors)), pc.list_value_length(columns).to_numpy())
-        return cls(len(vectors), rows, columns.flatten().to_numpy(), values.flatten().to_numpy())
+    def unpack(cls, packed: pa.Array) -> "SparseRows":
+        lengths = pc.binary_length(packed).to_numpy() // _ENTRY.itemsize
+        entries = np.frombuffer(b"".join(packed.to_pylist()), _ENTRY)
+        rows = np.repeat(np.arange(len(packed), dtype=np.int32), lengths)
+        return cls(len(packed), rows, entries["column"], entries["value"])
 
-    def to_arrow(self) -> pa.StructArray:
-        offsets = np.searchsorted(self.rows, np.arange(self.height + 1)).astype(np.int32)
-        parts = (self.columns.astype(np.int32), self.values.astype(np.float32))
-        lists = [pa.ListArray.from_arrays(offsets, part) for part in parts]
-        return pa.StructArray.from_arrays(lists, ["indices", "values"])
+    def pack(self) -> pa.Array:
+        """Each row as bytes, which Spark stores and hands back without looking at every entry."""
+        entries = np.empty(len(self.values), _ENTRY)
+        entries["column"], entries["value"] = self.columns, self.values
+        offsets = (self._bounds() * _ENTRY.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(entries)]
+        return pa.Array.from_buffers(pa.binary(), self.height, buffers)
 
     def dense(self, width: int) -> np.ndarray:
         """The first ``width`` columns."""
@@ -53,7 +62,7 @@ class SparseRows(NamedTuple):
 
     def times(self, dense: np.ndarray) -> np.ndarray:
         """The product with a dense matrix. Rows with equally many entries are done together."""
-        bounds = np.searchsorted(self.rows, np.arange(self.height + 1, dtype=self.rows.dtype))
+        bounds = self._bounds()
         lengths = np.diff(bounds)
         values = self.values.astype(dense.dtype, copy=False)
         product = np.zeros((self.height, dense.shape[1]), dense.dtype)
@@ -66,3 +75,24 @@ class SparseRows(NamedTuple):
                 part = slice(start, start + step)
                 product[alike[part]] = (weights[part] @ dense.take(columns[part], axis=0))[:, 0]
         return product
+
+    def gram_times(self, dense: np.ndarray) -> np.ndarray:
+        """A'A times a dense matrix, with A these rows."""
+        width = len(dense)
+        if len(self.values) < _DENSE_ENOUGH * self.height * width:
+            return self.transposed(width).times(self.times(dense))
+        bounds, step = self._bounds(), max(1, _DENSE_STEP_CELLS // width)
+        product, cells = np.zeros_like(dense), np.zeros(step * width, dense.dtype)
+        for start in range(0, self.height, step):
+            end = min(start + step, self.height)
+            entries = slice(bounds[start], bounds[end])
+            places = (self.rows[entries] - start) * width + self.columns[entries]
+            cells.fill(0)
+            cells[places] = self.values[entries]
+            block = cells.reshape(step, width)[: end - start]
+            product += block.T @ (block @ dense)
+        return product
+
+    def _bounds(self) -> np.ndarray:
+        """Where each row's entries start, and where the last row's end."""
+        return np.searchsorted(self.rows, np.arange(self.height + 1, dtype=self.rows.dtype))

@@ -31,6 +31,11 @@ def percentage_error(predicted: Column, actual: Column) -> Column:
     return 100 * F.try_divide(F.abs(predicted - actual), F.abs(actual))
 
 
+def pair_count(predicted: Column, actual: Column) -> Column:
+    """The number of rows that have both prices."""
+    return F.count_if(predicted.isNotNull() & actual.isNotNull())
+
+
 def smape_raw(predicted: Column, actual: Column) -> Column:
     """SMAPE of the prices as they are, skipping rows where both are 0."""
     return F.avg(symmetric_error(predicted, actual))
@@ -38,9 +43,8 @@ def smape_raw(predicted: Column, actual: Column) -> Column:
 
 def smape_masked(predicted: Column, actual: Column) -> Column:
     """SMAPE with negative predictions read as 0. It is 0 if all rows are 0 against 0."""
-    return F.coalesce(
-        smape_raw(at_least(predicted, 0.0), actual), F.when(F.count(predicted - actual) > 0, 0.0)
-    )
+    mean = smape_raw(at_least(predicted, 0.0), actual)
+    return F.when(pair_count(predicted, actual) > 0, F.coalesce(mean, F.lit(0.0)))
 
 
 def smape_floor(predicted: Column, actual: Column) -> Column:

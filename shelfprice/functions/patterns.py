@@ -2,10 +2,12 @@ r"""Regular expressions with Unicode semantics.
 
 In every helper here ``\s`` is any Unicode white space, no-break spaces included. Word characters
 are letters, numbers and the underscore; Java's own ``\w`` and ``\b`` would add combining marks.
+
+Java tries a pattern at every position of a text, which takes twenty to a hundred times as long as
+``contains``. Hence the ``cue`` of some helpers: literal text without which there can be no match.
 """
 
 import re
-from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,28 +31,25 @@ DIGITS_AND_POINTS = r"[0-9.](?<![0-9.]{2})[0-9.]*+"
 _UNICODE = "(?U)"
 
 
-def any_of(phrases: Iterable[str]) -> str:
-    """A pattern for any of the phrases, taken literally."""
-    return f"(?:{'|'.join(map(re.escape, phrases))})"
-
-
-def whole_word(pattern: str) -> str:
-    """``pattern``, where it touches no other word character."""
-    return f"{WORD_START}(?:{pattern}){WORD_END}"
+def whole_word(start: str, rest: str = "") -> str:
+    """The literal ``start`` and the pattern ``rest``, where they touch no other word character."""
+    literal = re.escape(start)
+    return rf"{literal}(?<![{WORD_CHARACTERS}]{{1,2}}{literal}){rest}{WORD_END}"
 
 
 def matches(text: Column, pattern: str) -> Column:
     return text.rlike(_UNICODE + pattern)
 
 
-def extract(text: Column, pattern: str, group: int = 1) -> Column:
+def extract(text: Column, pattern: str, group: int = 1, cue: str | None = None) -> Column:
     """A group of the leftmost match; empty without a match."""
-    return F.regexp_extract(text, _UNICODE + pattern, group)
+    found = F.regexp_extract(text, _UNICODE + pattern, group)
+    return found if cue is None else F.when(text.contains(cue), found).otherwise("")
 
 
-def find(text: Column, pattern: str, group: int = 1) -> Column:
+def find(text: Column, pattern: str, group: int = 1, cue: str | None = None) -> Column:
     """A group of the leftmost match; null without a match, so that ``coalesce`` moves on."""
-    return F.nullif(extract(text, pattern, group), F.lit(""))
+    return F.nullif(extract(text, pattern, group, cue), F.lit(""))
 
 
 def find_all(text: Column, pattern: str, group: int = 0) -> Column:
@@ -65,6 +64,11 @@ def count_matches(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(_UNICODE + pattern))
 
 
+def count_whole_word(text: Column, phrase: str) -> Column:
+    """How often the literal ``phrase`` stands in ``text`` without touching a word character."""
+    return F.when(text.contains(phrase), count_matches(text, whole_word(phrase))).otherwise(0)
+
+
 def count_characters(text: Column, characters: str) -> Column:
     """How many code points of ``text`` are in the character class ``[characters]``."""
     return F.length(replace(text, f"[^{characters}]+", ""))

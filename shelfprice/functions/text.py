@@ -5,23 +5,27 @@ Null text is treated as empty throughout.
 
 from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from shelfprice.functions import patterns
-from shelfprice.functions.patterns import WORD_CHARACTERS
+from shelfprice.functions.columns import let
+from shelfprice.functions.patterns import WORD_CHARACTERS, whole_word
 
-URL = r"(?:http|www)\S+"
+# A URL is one of these and whatever follows it up to white space.
+URL_STARTS = ("http", "www")
 
 # Unit abbreviations and what they are spelled out as, in the order of rewriting.
-UNIT_SPELLINGS = {r"fl\s*oz": "fluid_ounce", "oz": "ounce", "lbs?": "pound", "ct": "count"}
+UNIT_SPELLINGS = {
+    whole_word("fl", r"\s*oz"): "fluid_ounce",
+    whole_word("oz"): "ounce",
+    whole_word("lb", "s?"): "pound",
+    whole_word("ct"): "count",
+}
 
 # The label that opens a section of a catalog text, and the labels that close it.
-TITLE_LABELS = ("item name:", "bullet point|product description")
-DESCRIPTION_LABELS = ("product description:", "value:|unit:")
+TITLE_LABELS = ("item name:", "bullet point", "product description")
+DESCRIPTION_LABELS = ("product description:", "value:", "unit:")
 
 
 def or_empty(text: Column) -> Column:
@@ -32,9 +36,14 @@ def lowered(text: Column) -> Column:
     return F.lower(or_empty(text))
 
 
+def single_spaced(text: Column) -> Column:
+    """Single spaces between words and none around them."""
+    return F.trim(patterns.replace(text, r"\s(?:\s++|(?<! ))", " "))
+
+
 def normalize(text: Column) -> Column:
-    """Lower-case, with single spaces between words and none around them."""
-    return F.trim(patterns.replace(lowered(text), r"\s{2,}|[\s&&[^ ]]", " "))
+    """Lower-case and single-spaced."""
+    return single_spaced(lowered(text))
 
 
 def clean(text: Column) -> Column:
@@ -46,14 +55,17 @@ def clean_for_prices(text: Column) -> Column:
     """Like ``clean``, but with units spelled out and with ``$`` and ``.`` kept."""
     text = _without_urls(text)
     for abbreviation, unit in UNIT_SPELLINGS.items():
-        text = patterns.replace(text, patterns.whole_word(abbreviation), unit)
+        text = patterns.replace(text, abbreviation, unit)
     return _keep_only(text, WORD_CHARACTERS + "$.")
 
 
-def section(text: Column, labels: tuple[str, str]) -> Column:
+def section(text: Column, labels: Sequence[str]) -> Column:
     """The untrimmed text between a section's labels, in any case; empty if it is never opened."""
-    opening, closing = labels
-    return patterns.extract(text, rf"(?is){opening}(.*?)(?:{closing}|\n?\z)")
+    opening, *closing = labels
+    # Characters that cannot start a closing label are passed over in runs.
+    initials = "".join(label[0] for label in closing)
+    body = rf"(?:[^{initials}\n]++|(?!{'|'.join(closing)}|\n\z).)*+"
+    return patterns.extract(text, f"(?is){opening}({body})")
 
 
 def title(text: Column) -> Column:
@@ -70,8 +82,18 @@ def description(text: Column) -> Column:
 
 
 def strip_accents(text: Column) -> Column:
-    """Decompose letters and ligatures (NFKD) and drop the combining marks."""
-    return F.arrow_udf(_strip_accents, StringType())(text)
+    """Decompose letters and ligatures (NFKD) and drop the combining marks.
+
+    Spark has no function for this, but it ships the ICU library for its collations.
+    """
+
+    def strip(original: Column) -> Column:
+        normalizer, compatibility = F.lit("com.ibm.icu.text.Normalizer"), F.lit(True)
+        decomposed = F.java_method(normalizer, F.lit("decompose"), original, compatibility)
+        is_ascii = F.octet_length(original) == F.length(original)
+        return F.when(is_ascii, original).otherwise(patterns.replace(decomposed, r"\p{M}", ""))
+
+    return let(or_empty(text), strip)
 
 
 def words(text: Column, min_length: int = 2) -> Column:
@@ -91,22 +113,23 @@ def without_stop_words(tokens: Column, stop_words: Sequence[str]) -> Column:
     return F.filter(tokens, lambda word: ~word.isin(*stop_words))
 
 
-def _strip_accents(texts: pa.Array) -> pa.Array:
-    return pc.replace_substring_regex(pc.utf8_normalize(texts, "NFKD"), r"\p{M}+", "")
-
-
 def _word_runs(text: Column, min_length: int) -> Column:
     return patterns.find_all(text, f"[{WORD_CHARACTERS}]{{{min_length},}}")
 
 
 def _without_urls(text: Column) -> Column:
-    return patterns.replace(lowered(text), URL, "")
+    def remove(lower: Column) -> Column:
+        has_url = F.greatest(*map(lower.contains, URL_STARTS))
+        url = rf"(?:{'|'.join(URL_STARTS)})\S+"
+        return F.when(has_url, patterns.replace(lower, url, "")).otherwise(lower)
+
+    return let(lowered(text), remove)
 
 
 def _keep_only(text: Column, characters: str) -> Column:
     return F.trim(patterns.replace(text, f"[^{characters}]+", " "))
 
 
-def _section_or(text: Column, labels: tuple[str, str], unlabelled: Column) -> Column:
+def _section_or(text: Column, labels: Sequence[str], unlabelled: Column) -> Column:
     is_labelled = patterns.matches(text, f"(?i){labels[0]}")
     return patterns.strip(F.when(is_labelled, section(text, labels)).otherwise(unlabelled))

@@ -1,8 +1,6 @@
 """Fitting features and learners together, on all rows or fold by fold."""
 
-import math
 from collections.abc import Mapping, Sequence
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import reduce
 from typing import Protocol
@@ -11,10 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.models.blocks import Block
-from shelfprice.session import cached, concurrently, materialize, task_slots
-
-# Every task of a tree level sends a histogram of all features, which only pays for this many cells.
-CELLS_PER_TASK = 3_000_000
+from shelfprice.models.examples import Examples, training_examples
+from shelfprice.session import concurrently, materialize
 
 
 class Model(Protocol):
@@ -23,8 +19,8 @@ class Model(Protocol):
 
 
 class Learner(Protocol):
-    def fit(self, training: DataFrame, width: int, validation: DataFrame | None = None) -> Model:
-        """Learn ``label`` from ``inputs``; validation rows may only decide when to stop."""
+    def fit(self, examples: Examples) -> Model:
+        """Learn the examples' label from their inputs."""
 
 
 @dataclass(frozen=True)
@@ -54,20 +50,12 @@ class Recipe:
     key: str = "sample_id"
 
     def fit(self, training: DataFrame, validation: DataFrame | None = None) -> Predictor:
-        n_rows = training.count()
-        if n_rows == 0:
-            raise ValueError("there are no rows to train on")
         features = self.features.fit(training)
-        if features.width == 0:
-            raise ValueError("the training rows yield no features")
         columns = [self.key, features.values().alias("inputs"), "label"]
+        rows = training.select(*columns)
         checks = None if validation is None else validation.select(*columns)
-        cells = n_rows * features.width
-        with training_layout(training.select(*columns), self.key, cells) as examples:
-            models = {
-                name: learner.fit(examples, features.width, checks)
-                for name, learner in self.learners.items()
-            }
+        with training_examples(rows, self.key, features.width, checks) as examples:
+            models = {name: learner.fit(examples) for name, learner in self.learners.items()}
         return Predictor(features, models)
 
     def fit_folds(self, rows: DataFrame, folds: int) -> list[Predictor]:
@@ -88,15 +76,6 @@ class Recipe:
         return concurrently(rows.sparkSession, fit, left_out)
 
 
-def training_layout(examples: DataFrame, key: str, cells: int) -> AbstractContextManager[DataFrame]:
-    """Cache a table of ``cells`` feature values in partitions that suit many quick passes.
-
-    Trees sample rows by position, so ordering them by ``key`` is what makes a fit repeatable.
-    """
-    tasks = min(math.ceil(cells / CELLS_PER_TASK), task_slots(examples.sparkSession))
-    return cached(examples.repartition(max(tasks, 1), key).sortWithinPartitions(key))
-
-
 def out_of_fold(by_fold: Sequence[Predictor], rows: DataFrame, carry: Sequence[str]) -> DataFrame:
     """``carry``, ``fold`` and each model's score from the predictor that left the row out."""
 

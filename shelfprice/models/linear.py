@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfprice.functions.columns import array_sum, constant_array
 from shelfprice.functions.matrices import to_matrix
+from shelfprice.models.examples import Examples
 from shelfprice.operators.array_sums import sum_over_batches
 
 MOST_FEATURES = 4096
@@ -42,10 +43,8 @@ class Ridge:
 
     penalty: float = 1.0
 
-    def fit(
-        self, training: DataFrame, width: int, validation: DataFrame | None = None
-    ) -> LinearModel:
-        return self.solve(product_sums(training, width))
+    def fit(self, examples: Examples) -> LinearModel:
+        return self.solve(product_sums(examples.rows, examples.width))
 
     def solve(self, sums: np.ndarray) -> LinearModel:
         scatter, towards_label = _centred(sums)
@@ -64,10 +63,8 @@ class ElasticNet:
     l1_share: float = 0.5
     iterations: int = 2000
 
-    def fit(
-        self, training: DataFrame, width: int, validation: DataFrame | None = None
-    ) -> LinearModel:
-        return self.solve(product_sums(training, width))
+    def fit(self, examples: Examples) -> LinearModel:
+        return self.solve(product_sums(examples.rows, examples.width))
 
     def solve(self, sums: np.ndarray) -> LinearModel:
         covariance, unexplained = (moment / sums[0, 0] for moment in _centred(sums))

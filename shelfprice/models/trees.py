@@ -11,6 +11,7 @@ from pyspark.ml.regression import (
 )
 from pyspark.sql import DataFrame
 
+from shelfprice.models.examples import Examples
 from shelfprice.session import SEED
 
 # Spark grows trees level by level; this depth is the nearest to a budget of 31 leaves.
@@ -47,20 +48,17 @@ class BoostedTrees:
     min_leaf: int = 20
     row_share: float = 0.8
     feature_share: float = 0.8
+    bins: int = 32
     patience: int | None = None
     seed: int = SEED
 
-    def fit(
-        self, training: DataFrame, width: int, validation: DataFrame | None = None
-    ) -> TreeModel:
-        if self.patience is None or validation is None or validation.isEmpty():
-            return TreeModel(self._grow(training, self.trees))
-        ensemble, errors = self.grow_until_stale(training, validation)
+    def fit(self, examples: Examples) -> TreeModel:
+        if self.patience is None or examples.validation is None or examples.validation.isEmpty():
+            return TreeModel(self._grow(examples.vectors, self.trees))
+        ensemble, errors = self.grow_until_stale(examples)
         return TreeModel(first_trees(ensemble, best_length(errors)))
 
-    def grow_until_stale(
-        self, training: DataFrame, validation: DataFrame
-    ) -> tuple[GBTRegressionModel, list[float]]:
+    def grow_until_stale(self, examples: Examples) -> tuple[GBTRegressionModel, list[float]]:
         """The ensemble at the point where patience ran out, and its validation error per tree.
 
         Spark can neither wait out a bad stretch nor add trees to a fitted model. Fitting is
@@ -68,8 +66,8 @@ class BoostedTrees:
         """
         length = min(self.trees, 3 * self.patience)
         while True:
-            ensemble = self._grow(training, length)
-            errors = learning_curve(ensemble, validation)
+            ensemble = self._grow(examples.vectors, length)
+            errors = learning_curve(ensemble, examples.validation)
             stop = stopping_length(errors, self.patience)
             if stop is not None:
                 return first_trees(ensemble, stop), errors[:stop]
@@ -77,17 +75,18 @@ class BoostedTrees:
                 return ensemble, errors
             length = min(self.trees, 3 * length)
 
-    def _grow(self, training: DataFrame, trees: int) -> GBTRegressionModel:
+    def _grow(self, vectors: DataFrame, trees: int) -> GBTRegressionModel:
         return GBTRegressor(
             maxIter=trees,
             stepSize=self.rate,
             maxDepth=self.depth,
+            maxBins=self.bins,
             minInstancesPerNode=self.min_leaf,
             minInfoGain=_LEAST_GAIN,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
             seed=self.seed,
-        ).fit(_as_vectors(training))
+        ).fit(vectors)
 
 
 @dataclass(frozen=True)
@@ -98,26 +97,26 @@ class RandomForest:
     # Leaves also hold at least this share of the rows, which bounds a tree's size on any data.
     min_leaf_share: float = 0.004
     feature_share: float = 1 / 3
+    bins: int = 32
     seed: int = SEED
 
-    def fit(
-        self, training: DataFrame, width: int, validation: DataFrame | None = None
-    ) -> TreeModel:
+    def fit(self, examples: Examples) -> TreeModel:
         forest = RandomForestRegressor(
             numTrees=self.trees,
             maxDepth=self.depth,
+            maxBins=self.bins,
             minInstancesPerNode=self.min_leaf,
             minWeightFractionPerNode=self.min_leaf_share,
             minInfoGain=_LEAST_GAIN,
             featureSubsetStrategy=str(float(self.feature_share)),
             seed=self.seed,
         )
-        return TreeModel(forest.fit(_as_vectors(training)))
+        return TreeModel(forest.fit(examples.vectors))
 
 
-def learning_curve(ensemble: GBTRegressionModel, rows: DataFrame) -> list[float]:
-    """The root mean squared error on ``rows`` after each tree, from one pass."""
-    return [error**0.5 for error in ensemble.evaluateEachIteration(_as_vectors(rows), "squared")]
+def learning_curve(ensemble: GBTRegressionModel, vectors: DataFrame) -> list[float]:
+    """The root mean squared error on ``vectors`` after each tree, from one pass."""
+    return [error**0.5 for error in ensemble.evaluateEachIteration(vectors, "squared")]
 
 
 def best_length(errors: list[float]) -> int:
@@ -149,7 +148,3 @@ def first_trees(ensemble: GBTRegressionModel, count: int) -> GBTRegressionModel:
         ensemble.numFeatures,
     )
     return GBTRegressionModel(shortened)
-
-
-def _as_vectors(rows: DataFrame) -> DataFrame:
-    return rows.select(array_to_vector("inputs").alias("features"), "label")

@@ -46,8 +46,8 @@ def basic_features(products: DataFrame, carry: Sequence[str]) -> DataFrame:
             attributes.pack_quantity(content).alias("pack_quantity"),
             attributes.brand(content).alias("brand"),
             F.length(all_text).alias("text_len"),
-            text_statistics.word_count(all_text).alias("num_words"),
-            text_statistics.mean_word_length(all_text).alias("avg_word_len"),
+            text_statistics.word_count(F.trim(all_text)).alias("num_words"),
+            text_statistics.mean_word_length(F.trim(all_text)).alias("avg_word_len"),
             text_statistics.digit_count(all_text).alias("num_digits"),
             text_statistics.upper_count(F.concat(title, description)).alias("num_upper"),
             text_statistics.lower_count(all_text).alias("num_lower"),

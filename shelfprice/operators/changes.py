@@ -3,7 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfprice.operators.joins import broadcast_if_small
+from shelfprice.session import materialize
+
 RECORD_COLUMNS = ("catalog_content", "image_link", "price")
+RECENCY = ("changed_at", "update_id")
 
 
 def is_applicable() -> Column:
@@ -11,15 +15,15 @@ def is_applicable() -> Column:
     return F.col("sample_id").isNotNull() & F.col("changed_at").isNotNull()
 
 
-def latest_changes(changes: DataFrame, *totals: Column) -> DataFrame:
+def latest_changes(changes: DataFrame) -> DataFrame:
     """Each product's row with the latest ``changed_at``, then the highest ``update_id``.
 
     This is an aggregate rather than a window, so every task first reduces its own share of a busy
-    product to one row. ``totals`` are further aggregates over all of a product's rows.
+    product to one row.
     """
     row = F.struct(*(name for name in changes.columns if name != "sample_id"))
-    latest = F.max_by(row, F.struct("changed_at", "update_id")).alias("_latest")
-    return changes.groupBy("sample_id").agg(latest, *totals).select("*", "_latest.*").drop("_latest")
+    latest = changes.groupBy("sample_id").agg(F.max_by(row, F.struct(*RECENCY)).alias("latest"))
+    return latest.select("sample_id", "latest.*")
 
 
 def unchanged_catalog(products: DataFrame) -> DataFrame:
@@ -37,11 +41,17 @@ def apply_changes(catalog: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge ``changes`` into ``catalog``; ``status`` says kept, updated or inserted.
 
     Each row remembers the change it came from, and the status refers to the original catalog. So
-    the feed may be applied in any order, in any number of parts and any number of times.
+    the feed may be applied in any order, in any number of parts and any number of times. A small
+    feed is applied without shuffling the catalog's text.
     """
-    incoming = changes.where(is_applicable()).withColumn("status", F.lit("inserted"))
-    is_original = F.bool_or(F.col("status") != "inserted").alias("is_original")
-    merged = latest_changes(catalog.unionByName(incoming.select(*catalog.columns)), is_original)
-    was_changed = F.col("is_original") & F.col("update_id").isNotNull()
-    status = F.when(was_changed, "updated").otherwise(F.col("status"))
-    return merged.withColumn("status", status).select(*catalog.columns)
+    fields = [*RECORD_COLUMNS, *RECENCY]
+    winners = materialize(latest_changes(changes.where(is_applicable())))
+    offers = winners.select("sample_id", F.struct(*fields).alias("offer"))
+
+    offer, status = F.col("offer"), F.col("status")
+    is_newer = F.struct(*(offer[name].alias(name) for name in RECENCY)) > F.struct(*RECENCY)
+    merged = {name: F.when(is_newer, offer[name]).otherwise(F.col(name)) for name in fields}
+    merged["status"] = F.when(is_newer & (status == "kept"), "updated").otherwise(status)
+    known = catalog.join(broadcast_if_small(offers), "sample_id", "left").withColumns(merged)
+    new = winners.join(catalog, "sample_id", "anti").withColumn("status", F.lit("inserted"))
+    return known.select(*catalog.columns).union(new.select(*catalog.columns))

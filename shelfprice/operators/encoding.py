@@ -79,8 +79,8 @@ def with_one_hot_slots(rows: DataFrame, training: DataFrame, columns: Sequence[s
     levels = training.select(F.posexplode(F.array(*map(level, columns))).alias("_place", "_level"))
     slots = materialize(sorted_position(levels.distinct(), ["_place", "_level"]))
     for place, column in enumerate(columns):
-        own = slots.where(F.col("_place") == place)
-        rows = _attach(rows, column, own.select("_level", F.col("position").alias(f"{column}_slot")))
+        own = slots.where(F.col("_place") == place).select("_level", "position")
+        rows = _attach(rows, column, own.withColumnRenamed("position", f"{column}_slot"))
     return rows.withColumn("n_slots", F.lit(slots.count()).cast("long"))
 
 

@@ -30,7 +30,7 @@ def pair_prices() -> tuple[Column, Column]:
 
 
 def run_metrics(predictions: DataFrame, truth: DataFrame) -> DataFrame:
-    """Each run's coverage, error measures, verdict and SMAPE by price ``bands``, from one join."""
+    """Each run's coverage, error measures, verdict, and SMAPE by price in the array ``bands``."""
     actual = truth.select(
         "sample_id", finite_or_null(F.col("price")).alias("actual"), F.lit(True).alias("known")
     )
@@ -41,9 +41,9 @@ def run_metrics(predictions: DataFrame, truth: DataFrame) -> DataFrame:
         }
     )
     prices, smape = pair_prices(), F.col("smape")
+    matched = joined.where("known")
+    covered = matched.groupBy("run_name").agg(F.count_distinct("sample_id").alias("n_covered"))
     measures = {
-        "n_samples": F.count(prices[0] - prices[1]),
-        "n_missing": truth.count() - F.count_distinct(F.when(F.col("known"), F.col("sample_id"))),
         "n_extra": F.count_if(F.col("known").isNull()),
         "smape": metrics.smape_masked(*prices),
         "log_smape": metrics.log_smape(*prices),
@@ -53,11 +53,19 @@ def run_metrics(predictions: DataFrame, truth: DataFrame) -> DataFrame:
         "r2": metrics.r2(*prices),
         "bands": _band_summaries(),
     }
-    verdict = {
-        "gap": smape - metrics.SMAPE_TARGET,
-        "meets_target": F.coalesce(smape < metrics.SMAPE_TARGET, F.lit(False)),
-    }
-    return joined.groupBy("run_name").agg(*named(measures)).withColumns(verdict)
+    return (
+        joined.groupBy("run_name")
+        .agg(metrics.pair_count(*prices).alias("n_samples"), *named(measures))
+        .join(covered, "run_name", "left")
+        .select(
+            "run_name",
+            "n_samples",
+            (truth.count() - F.coalesce("n_covered", F.lit(0))).alias("n_missing"),
+            *measures,
+            (smape - metrics.SMAPE_TARGET).alias("gap"),
+            F.coalesce(smape < metrics.SMAPE_TARGET, F.lit(False)).alias("meets_target"),
+        )
+    )
 
 
 def band_metrics(paired: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
@@ -21,6 +21,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """For joins on evenly spread keys, where a table that is too large can simply be shuffled."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join ``rows``, however skewed in ``key``, to a ``table`` with few rows per key.
 
@@ -40,7 +45,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     return hot.unionByName(cold)
 
 
-def _variable_bytes(field: StructField):
+def _variable_bytes(field: StructField) -> Column | int:
     if isinstance(field.dataType, (StringType, BinaryType)):
         return F.coalesce(F.octet_length(field.name), F.lit(0))
     if isinstance(field.dataType, ArrayType):

@@ -28,7 +28,8 @@ def bootstrap_smape(
     tasks, and all resamples are summed in one pass without being stored.
     """
     error, copies = F.col("error"), F.col("count")
-    counted = paired.groupBy("run_name", metrics.floored_error(*pair_prices()).alias("error")).count()
+    errors = paired.withColumn("error", metrics.floored_error(*pair_prices()))
+    counted = errors.groupBy("run_name", "error").count()
     # Equal pairs must still be drawn independently, so each gets a copy number to hash.
     last = F.least(F.col("first") + PORTION - 1, copies)
     numbered = (

@@ -17,7 +17,7 @@ class Imputer:
 
     def apply(self, vector: Column) -> Column:
         fills = constant_array(self.fills)
-        return F.zip_with(vector, fills, lambda value, fill: F.coalesce(finite_or_null(value), fill))
+        return F.zip_with(vector, fills, lambda own, fill: F.coalesce(finite_or_null(own), fill))
 
 
 @dataclass(frozen=True)

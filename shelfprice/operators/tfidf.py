@@ -21,7 +21,7 @@ from shelfprice.functions.ngrams import count_pairs, find_ngrams
 LARGEST_VOCABULARY = 1_000_000
 
 # Bytes of documents that are counted at a time; the working memory is about 200 times this.
-_STEP_BYTES = 1 << 20
+_STEP_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -69,19 +69,20 @@ class Vocabulary:
             weights /= np.sqrt(np.bincount(rows, weights * weights))[rows]
             yield SparseRows(len(piece), rows, columns, weights)
 
-    def sparse_vectors(self, documents: Column) -> Column:
-        """Each document's weights as a struct of ``indices`` and single-precision ``values``."""
+    def packed_vectors(self, documents: Column) -> Column:
+        """Each document's weights in the form that ``SparseRows.unpack`` reads."""
 
         def vectors(batch: pa.Array) -> pa.Array:
-            return pa.concat_arrays([piece.to_arrow() for piece in self.weigh(batch)])
+            return pa.concat_arrays([piece.pack() for piece in self.weigh(batch)])
 
-        return F.arrow_udf(vectors, "indices array<int>, values array<float>")(documents)
+        return F.arrow_udf(vectors, "binary")(documents)
 
-    def dense_vectors(self, documents: Column, width: int) -> Column:
-        """Each document's weights of the first ``width`` terms, as an array."""
+    def dense_vectors(self, documents: Column, width: int, decimals: int) -> Column:
+        """Each document's rounded weights of the first ``width`` terms, as an array."""
 
         def vectors(batch: pa.Array) -> pa.Array:
-            return pa.concat_arrays([to_lists(piece.dense(width)) for piece in self.weigh(batch)])
+            weights = np.concatenate([piece.dense(width) for piece in self.weigh(batch)])
+            return to_lists(weights.round(decimals, out=weights))
 
         return F.arrow_udf(vectors, "array<double>")(documents)
 

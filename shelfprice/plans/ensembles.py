@@ -10,7 +10,7 @@ from shelfprice.functions.columns import array_mean
 from shelfprice.functions.prices import price_from_score, price_or_default, usable_score
 from shelfprice.models import stacking
 from shelfprice.models.fitting import mean_of
-from shelfprice.models.linear import Ridge
+from shelfprice.models.linear import Ridge, product_sums
 from shelfprice.models.persistence import publish_model
 from shelfprice.operators.folds import with_holdout, with_price_bins
 from shelfprice.operators.targets import labelled, priced
@@ -68,7 +68,8 @@ def holdout_stack_score(spark: SparkSession, data_dir: str, penalty: float = 1.0
     scores = materialize(labelled(_complete_scores(spark, data_dir)))
     split = with_holdout(with_price_bins(scores, 10), "sample_id", stratum="price_bin")
     split = materialize(split.withColumn("inputs", F.array(*SCORE_COLUMNS)))
-    combiner = Ridge(penalty).fit(split.where(~F.col("held_out")), len(SCORE_COLUMNS))
+    fitted_on = split.where(~F.col("held_out"))
+    combiner = Ridge(penalty).solve(product_sums(fitted_on, len(SCORE_COLUMNS)))
     return split.groupBy("held_out").agg(
         F.count("*").alias("n_samples"),
         stacking.score_smape(combiner.predict(F.col("inputs"))).alias("stacked_smape"),

@@ -51,7 +51,7 @@ def check_records(files: DataFrame) -> DataFrame:
     cut = (
         files.withColumn("records", patterns.find_all(F.col("csv_text"), _RECORD))
         .select("file_name", F.posexplode(usable).alias("record_no", "record"))
-        .withColumn("fields", patterns.find_all(F.concat(F.lit(","), record), _FIELD_AFTER_COMMA, 1))
+        .withColumn("fields", _fields(record))
         .withColumns(
             {name: _unquote(F.get(fields, at)) for at, name in enumerate(PRICED_PRODUCTS.names)}
         )
@@ -129,6 +129,10 @@ def _read_part(table: Location, part: str) -> DataFrame:
     return table.spark.read.schema(schema).parquet(*paths)
 
 
+def _fields(record: Column) -> Column:
+    return patterns.find_all(F.concat(F.lit(","), record), _FIELD_AFTER_COMMA, 1)
+
+
 def _unquote(field: Column) -> Column:
     """A field's text without its quoting; null if empty."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))

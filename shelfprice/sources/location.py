@@ -58,11 +58,6 @@ class Location:
     def write_json(self, document: Any) -> None:
         self.write_text(json.dumps(document, indent=2) + "\n")
 
-    def size(self) -> int:
-        """Bytes in this file, or in all files below this folder."""
-        system, path = self._resolve()
-        return system.getContentSummary(path).getLength()
-
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -87,10 +87,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     Pass ``spread`` ahead of costly per-row work: a small table is then dealt out over all cores by
     its first column. A large one is never shuffled for this.
     """
-    place = _required_table(spark, data_dir, name)
-    rows = read_file(spark, place.path, SCHEMAS[name])
+    rows = read_file(spark, _required_table(spark, data_dir, name).path, SCHEMAS[name])
     cores = spark.sparkContext.defaultParallelism
-    if spread and place.size() < cores * SMALL_TABLE_BYTES_PER_CORE:
+    if spread and _stored_bytes(rows) < cores * SMALL_TABLE_BYTES_PER_CORE:
         return rows.repartition(cores, SCHEMAS[name].names[0])
     return rows
 
@@ -189,6 +188,11 @@ def _required_table(spark: SparkSession, data_dir: str, name: str) -> Location:
     return place
 
 
+def _stored_bytes(scan: DataFrame) -> int:
+    """The size of a scan's files, from the listing that Spark has already made."""
+    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+
 def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV with quoted line breaks, matching columns by name. A malformed record fails."""
     options = {"header": True, "multiLine": True, "escape": '"'}

@@ -13,7 +13,7 @@ from shelfprice.functions import attributes, metrics, text
 from shelfprice.functions.columns import finite_or_null
 from shelfprice.functions.prices import HISTOGRAM_BANDS, is_priced, price_band
 from shelfprice.operators.changes import is_applicable, latest_changes
-from shelfprice.operators.joins import fits_broadcast
+from shelfprice.operators.joins import broadcast_if_small
 from shelfprice.plans.scoring import saved_or_text_model
 from shelfprice.sources.location import job_folder
 from shelfprice.sources.tables import read_table
@@ -77,16 +77,14 @@ def stream_running_smape(
     """Keep each run's SMAPE and MAE up to date while its predictions are still arriving."""
     price = finite_or_null(F.col("price"))
     truth = read_table(spark, data_dir, "true_prices").select("sample_id", price.alias("actual"))
-    if fits_broadcast(truth):
-        truth = F.broadcast(truth)
     predicted, actual = price, F.col("actual")
     totals = (
         read_stream(spark, data_dir, "run_predictions")
-        .join(truth, "sample_id", "left")
+        .join(broadcast_if_small(truth), "sample_id", "left")
         .groupBy("run_name")
         .agg(
             F.count("*").alias("n_rows"),
-            F.count(predicted - actual).alias("n_samples"),
+            metrics.pair_count(predicted, actual).alias("n_samples"),
             metrics.smape_masked(predicted, actual).alias("smape"),
             metrics.mae(predicted, actual).alias("mae"),
         )

@@ -12,11 +12,12 @@ LABELS = [
     "Item Name:", "ITEM NAME:", "item name:", "Bullet Point 1:", "Product Description:", "Value:",
     "value:", "Unit:", "Brand:", "brand:", "by", "From", "Material:", "made of", "made from",
     "constructed of", "high-quality", "premium", "Weight:", "Dimensions:", "size:", "measurements:",
-    "length:", "width:", "height:", "L x W x H:", "pack of", "Set of", "qty:", "quantity:", "count:",
+    "length:", "width:", "height:", "L x W x H:", "pack of", "Set of", "qty:", "quantity:",
+    "count:",
 ]
 NUMBERS = [
-    "0", "1", "2", "12", "250", "007", "7.", ".5", ".", "1.2.5", "12.5", "1,200", "9" * 20, "٣", "²",
-    "3x4x5", "2.5 x 4 x 0", '3" x 4in x 5cm', "1.2.3 x 4 x 5", "4 x 5 x 6.",
+    "0", "1", "2", "12", "250", "007", "7.", ".5", ".", "1.2.5", "12.5", "1,200", "9" * 20, "٣",
+    "²", "3x4x5", "2.5 x 4 x 0", '3" x 4in x 5cm', "1.2.3 x 4 x 5", "4 x 5 x 6.",
     "length: 2 by 9 width: 3. height: 4",
 ]
 UNITS = [
@@ -25,13 +26,15 @@ UNITS = [
     "-pack", "count", "counter", "ct", "pcs", "pc", "pieces", "pk", "set", "qty", "x",
 ]
 WORDS = [
-    "Acme", "ACME", "acme", "O'Neil", "A&B", "Q", "3M", "Élan", "café", "café", "ﬁne", "™",
+    "Acme", "ACME", "acme", "O'Neil", "A&B", "Q", "3M", "Élan", "cafe\u0301", "café", "ﬁne", "™",
     "Модель", "软木", "😀", "\U0001d400", "snake_case", "stainless steel", "wood", "wooden", "silk",
     "hand-crafted", "handcrafted", "customer", "high end", "limited edition", "feature", "tea",
     "toy", "usb-c", "C++", "++", ".net", "hot sauce", "kettle", "the", "and", "http://a.example/1",
     "www", "wwwx", "$4.99", "Wow!?", "A" * 29, "B" * 30, "a|b", "\\E",
 ]
-GAPS = ["", "", " ", " ", " ", " ", "  ", "\n", "\r\n", "\t", "\xa0", " ", "\x85", ", ", ". "]
+GAPS = ["", "", " ", " ", " ", " ", "  ", "\n", "\r\n", "\t", "\xa0", "\u2028", "\x85", ", ", ". "]
+BRANDS = [None, "", "unknown", "Unknown", "acme ", "Élan", *["Acme"] * 6, *WORDS]
+PUNCTUATED_KEYWORDS = ["usb-c", "USB-C", "c++", "++", ".net", "\\e"]
 
 PRICES = [None, NAN, INF, -INF, -1.0, 0.0, 0.005, 9.99, 9.99, 9.99, 10.0, 25.0, 100.0, 1e6]
 FIRST_TEST_ID = 380
@@ -57,14 +60,19 @@ def odd_tables() -> dict[str, list[tuple]]:
         odd = [None, "", "///", "plain.jpg", "https://b.example/1.jpg/", "https://a.example/2?v=1"]
         return pick.choice([*odd, f"https://a.example/{pick.randint(1, 40)}.jpg"])
 
+    def loose_id() -> int | None:
+        return pick.choice([None, 400, pick.randint(370, 530)])
+
     def scores() -> list[float | None]:
-        level = pick.uniform(1, 4)
-        odd = [None, NAN, INF, -INF, -2.0, 100.0]
-        return [pick.choice(odd) if pick.random() < 0.05 else pick.gauss(level, 0.3) for _ in range(5)]
+        level, odd = pick.uniform(1, 4), [None, NAN, INF, -INF, -2.0, 100.0]
+        return [
+            pick.choice(odd) if pick.random() < 0.05 else pick.gauss(level, 0.3) for _ in range(5)
+        ]
 
     def vector() -> list | None:
         whole = [pick.gauss(0, 0.2) for _ in range(32)]
-        odd = [None, [], whole[:5], [0.0] * 32, [*whole, 1.0], [NAN, *whole[1:]], [None, *whole[1:]]]
+        odd = [None, [], whole[:5], [0.0] * 32, [*whole, 1.0]]
+        odd += [[NAN, *whole[1:]], [None, *whole[1:]]]
         return pick.choice(odd) if pick.random() < 0.2 else whole
 
     def picture() -> bytes:
@@ -80,10 +88,11 @@ def odd_tables() -> dict[str, list[tuple]]:
         made = datetime(2025, 3, 3) + timedelta(hours=12 * pick.randint(0, 8))
         product = pick.choice([None, 5, 5, 5, pick.randint(0, 40), pick.randint(900, 920)])
         arrived = made + timedelta(days=pick.choice([0, 0, 9]))
-        return update_id, product, text(), link(), price(), pick.choice([made] * 9 + [None]), arrived
+        record = (text(), link(), price())
+        return update_id, product, *record, pick.choice([made] * 9 + [None]), arrived
 
     def listing(listing_id: int) -> tuple:
-        brand = pick.choice([None, "", "unknown", "Unknown", "acme ", "Élan", *["Acme"] * 6, *WORDS])
+        brand = pick.choice(BRANDS)
         category = pick.choice([None, "Toys", "Toys", "toys", "Home", f"Rare {listing_id}"])
         mostly_zero = 0.0 if pick.random() < 0.9 else number()
         texts = (text(), text(), pick.choice([None, "ab cd"]))
@@ -100,7 +109,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         "true_prices": [(i, price()) for i in range(390, 520)] + [(600, 0.0), (601, 0.0)],
         "run_predictions": [
             *(("whole", i, pick.uniform(1, 60)) for i in test_ids),
-            *(("messy", pick.choice([None, 400, pick.randint(370, 530)]), price()) for _ in range(300)),
+            *(("messy", loose_id(), price()) for _ in range(300)),
             ("strangers", 9000, 5.0),
             ("unpriced", 400, None),
             ("zeros", 600, 0.0),
@@ -112,7 +121,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         "text_embeddings": [(i, vector()) for i in range(520) if i % 9],
         "listings": [listing(i) for i in range(-30, 270)],
         "word_lists": [
-            *(("category", "Tech", 2, term) for term in ["usb-c", "USB-C", "c++", "++", ".net", "\\e"]),
+            *(("category", "Tech", 2, term) for term in PUNCTUATED_KEYWORDS),
             *(("category", "Food", 3, term) for term in ["hot sauce", "tea", "café", "kettle", ""]),
             *(("category", "Home", 2, term) for term in ["kettle", "kettle", "wood", "never seen"]),
             ("category", "Food", 1, "absent"),

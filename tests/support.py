@@ -21,7 +21,8 @@ NAN, INF = math.nan, math.inf
 LISTINGS = pa.schema(
     {
         "listing_id": pa.int64(),
-        **dict.fromkeys(["title", "description", "bullet_points", "brand", "category"], pa.string()),
+        **dict.fromkeys(["title", "description", "bullet_points"], pa.string()),
+        **dict.fromkeys(["brand", "category"], pa.string()),
         **dict.fromkeys(["feature1", "feature2", "feature3", "price"], pa.float64()),
     }
 )

@@ -5,7 +5,7 @@ from shelfprice import cli
 
 def test_a_job_runs_with_its_options_and_saves_its_result(spark, tiny_dir, tmp_path):
     target = str(tmp_path / "bins")
-    cli.main(["--save-result", target, "price_quantile_bins", "--data-dir", tiny_dir, "--bins", "4"])
+    cli.main(["--save-result", target, "price_quantile_bins", "--data-dir", tiny_dir, "--bins=4"])
     assert {row.price_bin for row in spark.read.parquet(target).collect()} == {0, 1, 2, 3}
 
 

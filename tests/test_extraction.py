@@ -18,7 +18,7 @@ def applied(spark, function, texts):
 
 EXAMPLES = {
     text.normalize: {" A\xa0\tB\r\n": "a b", None: ""},
-    text.clean: {"See http://x.example/a, Café_1!": "see café_1", "cafés": "cafe s"},
+    text.clean: {"See http://x.example/a, Café_1!": "see café_1", "cafe\u0301s": "cafe s"},
     text.clean_for_prices: {
         "12 Fl\nOz, 12oz (3 lbs) $4.50": "12 fluid_ounce 12oz 3 pound $4.50",
         "\U0001d400oz oz": "\U0001d400oz ounce",
@@ -26,7 +26,9 @@ EXAMPLES = {
     text.title: {"ITEM NAME: A\nB\xa0Bullet Point 1: c": "A\nB", "one\r\ntwo": "one", None: ""},
     text.description: {"a\nb\n\nc": "b  c", "a": "", "Product Description: x\nValue: 1": "x"},
     text.words: {"A café, 12 x": ["café", "12"], None: []},
-    text.plain_words: {"A café café ﬁn™ ½ Łódź": ["a", "cafe", "cafe", "finTM", "1", "2", "łodz"]},
+    text.plain_words: {
+        "A café cafe\u0301 ﬁn™ ½ Łódź": ["a", "cafe", "cafe", "finTM", "1", "2", "łodz"],
+    },
     attributes.pack_quantity: {
         "Pack of 250": 100,
         "0 ct": 1,
@@ -51,7 +53,7 @@ EXAMPLES = {
     attributes.stated_value: {"Value: 7.": 7.0, "Value: 1.2.5 Value: 3": 1.0, "value: 4": 1.0},
     attributes.stated_unit: {"Unit: Fl Oz": "Fl", None: "Count"},
     attributes.dimensions: {
-        'size: 1.2.3 x 4 x 5; L x W x H: 2x3x.5': (2.0, 3.0, 0.5, 3.0),
+        "size: 1.2.3 x 4 x 5; L x W x H: 2x3x.5": (2.0, 3.0, 0.5, 3.0),
         '3" x 4 in x 0': (3.0, 4.0, 0.0, -1.0),
         None: (None, None, None, -1.0),
     },

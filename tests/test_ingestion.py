@@ -42,10 +42,10 @@ def verdicts(files):
 
 
 def accepted(files):
+    records = [(name, *cells) for name, verdict, cells in verdicts(files) if verdict == "accepted"]
     return Counter(
-        (name, int(record[0]), record[1] or None, record[2] or None, float(record[3]) if record[3] else None)
-        for name, verdict, record in verdicts(files)
-        if verdict == "accepted"
+        (name, int(sample_id), content or None, link or None, float(price) if price else None)
+        for name, sample_id, content, link, price in records
     )
 
 
@@ -73,7 +73,10 @@ def test_audit_counts_each_record_under_its_first_fault(spark, tmp_path, deliver
 
 def test_broken_quoting_and_huge_fields_do_not_stop_the_job(spark, tmp_path):
     huge = 'a""' * 200_000
-    files = [("open.csv", f'{HEADER}\n1,"a,b,2\n2,a"b,"c"d,3\n'), ("huge.csv", f'{HEADER}\n5,"{huge}",,')]
+    files = [
+        ("open.csv", f'{HEADER}\n1,"a,b,2\n2,a"b,"c"d,3\n'),
+        ("huge.csv", f'{HEADER}\n5,"{huge}",,'),
+    ]
     rows = ingestion.ingest_catalog_csv(spark, write_tables(tmp_path, catalog_csv=files)).collect()
     assert ("huge.csv", 5, 'a"' * 200_000, None, None) in rows
 
@@ -141,7 +144,8 @@ def test_only_the_test_catalog_is_optional(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="catalog_train"):
         ingestion.prepare_training_data(spark, str(tmp_path))
     data_dir = write_tables(tmp_path, catalog_train=[(1, None, None, -1.0), (2, "a", "b", None)])
-    assert ingestion.prepare_training_data(spark, data_dir).collect() == [("train", 1, "", None, -1.0)]
+    prepared = ingestion.prepare_training_data(spark, data_dir)
+    assert prepared.collect() == [("train", 1, "", None, -1.0)]
 
 
 def test_columns_and_types_are_checked(spark):

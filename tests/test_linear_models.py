@@ -42,7 +42,8 @@ def data_dir(request):
 @pytest.fixture
 def stack(data_dir):
     """The complete rows, the best three models and each fold's combiner."""
-    rows = read_pandas(data_dir, "oof_scores").merge(priced_only(read_pandas(data_dir, "catalog_train")))
+    catalog = priced_only(read_pandas(data_dir, "catalog_train"))
+    rows = read_pandas(data_dir, "oof_scores").merge(catalog)
     rows = rows[usable(rows).notna().all(axis=1)]
 
     def error(model):
@@ -67,7 +68,8 @@ def test_combiners(spark, data_dir, stack, tmp_path):
 def test_stacking_gain(spark, data_dir, stack):
     rows, best, combiners = stack
     stacked = [blend(scores, combiners[fold]) for fold, *scores in rows[["fold", *best]].to_numpy()]
-    errors = [smape(np.expm1(s), rows.price) for s in (rows[best[0]], rows[best].mean(axis=1), stacked)]
+    compared = (rows[best[0]], rows[best].mean(axis=1), stacked)
+    errors = [smape(np.expm1(scores), rows.price) for scores in compared]
     (row,) = ensembles.stacking_gain(spark, data_dir).collect()
     assert row[:2] == (len(rows), best[0])
     assert row[2:] == pytest.approx((*errors, errors[1] - errors[2]), rel=1e-8)
@@ -120,7 +122,8 @@ def test_ridge_on_embeddings_and_its_saved_model(spark, data_dir, tmp_path):
     for sample_id, price, is_fallback in found:
         if sample_id in vectors:
             expected = max(0.01, np.expm1(blend(vectors[sample_id], coefficients)))
-            assert not is_fallback and price == reloaded[sample_id] == pytest.approx(expected, rel=1e-9)
+            assert not is_fallback
+            assert price == reloaded[sample_id] == pytest.approx(expected, rel=1e-9)
         else:
             assert is_fallback and price == 19.99
 

@@ -54,7 +54,8 @@ def test_medians_of_groups_that_span_slices(spark, many_partitions):
     table["smooth"], table["tied"] = random.normal(size=len(table)), random.poisson(2, len(table))
     table["tied"] = table.tied.astype(float)
     found = group_medians(spark.createDataFrame(table), "key", ["smooth", "tied"]).toPandas()
-    pd.testing.assert_frame_equal(found.set_index("key").sort_index(), table.groupby("key").median())
+    expected = table.groupby("key").median()
+    pd.testing.assert_frame_equal(found.set_index("key").sort_index(), expected)
 
 
 def test_two_middle_values_in_different_slices(spark, many_partitions):
@@ -75,7 +76,8 @@ def test_sketched_quantiles_are_close_in_rank(spark, small_dir):
 
 def test_reports_keep_their_rows_without_prices(spark, tmp_path):
     data_dir = write_tables(tmp_path, catalog_train=[(1, "", None, None)])
-    assert {row[1:] for row in prices.approx_price_quantiles(spark, data_dir).collect()} == {(0, None)}
+    cut_points = prices.approx_price_quantiles(spark, data_dir).collect()
+    assert {row[1:] for row in cut_points} == {(0, None)}
     profile = prices.price_profile(spark, data_dir).collect()
     assert [row[1:] for row in profile] == [(0, 1, *[None] * 9)] * 4
     for job in (prices.remove_outliers_iqr, prices.price_quantile_bins, prices.stratified_folds):
@@ -84,5 +86,6 @@ def test_reports_keep_their_rows_without_prices(spark, tmp_path):
 
 def test_equal_prices_form_one_bin(spark, tmp_path):
     data_dir = write_tables(tmp_path, catalog_train=[(i, "", None, 0.1) for i in range(3)])
-    assert {row[1:] for row in prices.price_quantile_bins(spark, data_dir).collect()} == {(0, 0.1, 0.1)}
+    binned = prices.price_quantile_bins(spark, data_dir).collect()
+    assert {row[1:] for row in binned} == {(0, 0.1, 0.1)}
     assert {row.skewness for row in prices.price_profile(spark, data_dir).collect()} == {0.0}

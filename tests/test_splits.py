@@ -56,7 +56,7 @@ def test_shuffle_depends_on_the_seed_but_not_on_layout_or_cluster(spark, monkeyp
 
 
 def test_sorted_positions_follow_code_points(spark, many_partitions):
-    names = ["", " a", "B", "a", "é", "￿", "😀", *(f"n{i}" for i in range(200))]
+    names = ["", " a", "B", "a", "é", "\uffff", "😀", *(f"n{i}" for i in range(200))]
     rows = small_table(spark, [(name,) for name in names], "name string")
     numbered = sorted_position(rows, ["name"]).select("position", "name").collect()
     assert sorted(numbered) == list(enumerate(sorted(names)))
