@@ -5,13 +5,15 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from shelfprice.session import cached, task_slots
 
-# Every task of a tree level sends a histogram of all features, which only pays for this many cells.
-CELLS_PER_TASK = 4_000_000
+# Every task of a tree level sends a histogram of all features, which does not pay for fewer rows.
+FEWEST_ROWS_PER_TASK = 16_000
+MOST_ROWS_PER_TASK = 500_000
 
 
 class Examples(NamedTuple):
@@ -35,13 +37,17 @@ def training_examples(
     n_rows = rows.count()
     if n_rows == 0 or width == 0:
         raise ValueError(f"cannot train on {n_rows} rows with {width} features")
-    tasks = min(math.ceil(n_rows * width / CELLS_PER_TASK), task_slots(rows.sparkSession))
+    worthwhile = min(n_rows / FEWEST_ROWS_PER_TASK, task_slots(rows.sparkSession))
+    tasks = math.ceil(max(worthwhile, n_rows / MOST_ROWS_PER_TASK, 2))
     # Trees sample rows by position, so ordering them by key is what makes a fit repeatable.
-    ordered = rows.repartition(tasks, key).sortWithinPartitions(key)
-    checks = None if validation is None else _as_vectors(validation)
-    with cached(_as_vectors(ordered)) as vectors:
+    ordered = _with_vectors(rows, width).repartition(tasks, key).sortWithinPartitions(key)
+    checks = None if validation is None else _with_vectors(validation, width)
+    with cached(ordered.select("features", "label")) as vectors:
         yield Examples(width, rows, vectors, checks)
 
 
-def _as_vectors(rows: DataFrame) -> DataFrame:
-    return rows.select(array_to_vector("inputs").alias("features"), "label")
+def _with_vectors(rows: DataFrame, width: int) -> DataFrame:
+    """Add ``features``. The assembler stores each vector sparse or dense, whichever is smaller."""
+    dense = array_to_vector("inputs").alias("dense", metadata={"ml_attr": {"num_attrs": width}})
+    assembler = VectorAssembler(inputCols=["dense"], outputCol="features")
+    return assembler.transform(rows.select("*", dense))

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.models.blocks import Block
-from shelfprice.models.examples import Examples, training_examples
-from shelfprice.session import concurrently, materialize
+from shelfprice.models.examples import FEWEST_ROWS_PER_TASK, Examples, training_examples
+from shelfprice.session import CONCURRENT_JOBS, concurrently, materialize, task_slots
 
 
 class Model(Protocol):
@@ -73,7 +73,10 @@ class Recipe:
                 return self.fit(rows)
             return self.fit(rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold))
 
-        return concurrently(rows.sparkSession, fit, left_out)
+        # Once a single fit keeps the cluster busy, more than two at once only crowd the cache.
+        spark = rows.sparkSession
+        fills_cluster = rows.count() >= FEWEST_ROWS_PER_TASK * task_slots(spark)
+        return concurrently(spark, fit, left_out, 2 if fills_cluster else CONCURRENT_JOBS)
 
 
 def out_of_fold(by_fold: Sequence[Predictor], rows: DataFrame, carry: Sequence[str]) -> DataFrame:

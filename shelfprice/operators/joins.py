@@ -26,17 +26,21 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", backlog: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows``, however skewed in ``key``, to a ``table`` with few rows per key.
 
     A table that measures small is broadcast. Otherwise only its entries for the most frequent keys
     are, so the rows with those keys stay where they are and the rest shuffle evenly. The table is
     read more than once; materialize it first if it is costly. ``how`` is left, inner or semi.
+    If ``rows`` is a stream, its frequent keys are taken from a ``backlog`` of the same rows.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
 
-    frequent = rows.groupBy(key).count().orderBy(F.desc("count"), key).limit(HOT_KEYS)
+    counts = (rows if backlog is None else backlog).groupBy(key).count()
+    frequent = counts.orderBy(F.desc("count"), key).limit(HOT_KEYS)
     hot_keys = F.broadcast(materialize(frequent.select(F.col(key).alias("_hot_key"))))
     is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
     hot_entries = F.broadcast(table.join(hot_keys, is_hot, "semi"))

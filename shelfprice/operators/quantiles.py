@@ -15,12 +15,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfprice.functions.columns import is_finite
+from shelfprice.functions.columns import finite_or_null, is_finite
 from shelfprice.operators.ranking import range_slices
 
 # About the most histogram cells that one pass collects, over all columns together.
 CELL_BUDGET = 1 << 18
 
+# A group of up to this many rows may be sorted in one task.
+SMALL_GROUP_ROWS = 50_000
+
 # The first histogram is logarithmic: fine for sizes within this many octaves of 1, coarse beyond.
 _OCTAVES = 32
 
@@ -103,10 +106,18 @@ def vector_quantiles(
 def group_medians(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """The exact median of each column per ``key``, for any number and size of groups.
 
-    Equal values are counted first. The counts are cut into even slices, across which a large group
-    is spread, and running totals then locate the one or two middle values. Groups without a finite
-    value have no row.
+    It is null for a group without finite values. Spark's own median is used only if a count shows
+    that every group is small.
     """
+    (largest,) = rows.groupBy(key).count().agg(F.max("count")).first()
+    if (largest or 0) <= SMALL_GROUP_ROWS:
+        medians = [F.median(finite_or_null(F.col(name))).alias(name) for name in columns]
+        return rows.groupBy(key).agg(*medians)
+    return rows.select(key).distinct().join(_sliced_medians(rows, key, columns), key, "left")
+
+
+def _sliced_medians(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Count equal values, cut the counts into even slices, find the middle by running totals."""
     group = [key, "series"]
     values = rows.select(key, F.posexplode(F.array(*columns)).alias("series", "value"))
     counts = values.where(is_finite(F.col("value"))).groupBy(*group, "value").count()

@@ -1,54 +1,64 @@
--- A bar is put after every word, so that the end of a word becomes a character to match.
-WITH spellings(measurement, place, pattern) AS (
-    SELECT measurement, generate_subscripts(units, 1), '(\d+\|?\.?\d*)\|?\s*' || unnest(units) || '\|'
-    FROM (VALUES
-        ('weight_lbs', ['lbs?', 'pounds?']),
-        ('weight_oz', ['oz', 'ounces?']),
-        ('weight_kg', ['kg']),
-        ('weight_g', ['g', 'grams?']),
-        ('volume_fl_oz', ['fl\|?\s*oz', 'fluid\|?\s*ounces?']),
-        ('volume_ml', ['ml']),
-        ('volume_l', ['l', 'liters?']),
-        ('volume_gal', ['gallons?', 'gal']),
-        ('size_inches', ['inches?', 'in']),
-        ('size_feet', ['feet', 'ft']),
-        ('size_cm', ['cm']),
-        ('size_mm', ['mm'])
-    ) AS amounts(measurement, units)
-    UNION ALL
-    VALUES
-        ('pack_count', 1, 'pack\| of\| (\d+)'),
-        ('pack_count', 2, '(\d+)\|[-\s]pack'),
-        ('item_count', 1, '(\d+)\|?\s*count'),
-        ('item_count', 2, '(\d+)\|?\s*ct\|'),
-        ('piece_count', 1, '(\d+)\|?\s*pcs?\|'),
-        ('piece_count', 2, '(\d+)\|?\s*pieces?\|'),
-        ('set_count', 1, 'set\| of\| (\d+)'),
-        ('value_number', 1, 'value\|:\s*(\d+\|?\.?\d*)')
-),
-texts AS (
+-- Each column is first a list with the matches of each spelling; the last non-empty one counts.
+WITH matches AS (
     SELECT
         dataset,
         sample_id,
-        regexp_replace(replace(lowered, '|', '/'), '([\pL\pN_]+)', '\1|', 'g') AS marked
+        [
+            regexp_extract_all(bounded, '(\d+\.?\d*)\s*lbs?\b', 1),
+            regexp_extract_all(bounded, '(\d+\.?\d*)\s*pounds?\b', 1)
+        ] AS weight_lbs,
+        [
+            regexp_extract_all(bounded, '(\d+\.?\d*)\s*oz\b', 1),
+            regexp_extract_all(bounded, '(\d+\.?\d*)\s*ounces?\b', 1)
+        ] AS weight_oz,
+        [regexp_extract_all(bounded, '(\d+\.?\d*)\s*kg\b', 1)] AS weight_kg,
+        [
+            regexp_extract_all(bounded, '(\d+\.?\d*)\s*g\b', 1),
+            regexp_extract_all(bounded, '(\d+\.?\d*)\s*grams?\b', 1)
+        ] AS weight_g,
+        [
+            regexp_extract_all(bounded, '(\d+\.?\d*)\s*fl\s*oz\b', 1),
+            regexp_extract_all(bounded, '(\d+\.?\d*)\s*fluid\s*ounces?\b', 1)
+        ] AS volume_fl_oz,
+        [regexp_extract_all(bounded, '(\d+\.?\d*)\s*ml\b', 1)] AS volume_ml,
+        [
+            regexp_extract_all(bounded, '(\d+\.?\d*)\s*l\b', 1),
+            regexp_extract_all(bounded, '(\d+\.?\d*)\s*liters?\b', 1)
+        ] AS volume_l,
+        [
+            regexp_extract_all(bounded, '(\d+\.?\d*)\s*gallons?\b', 1),
+            regexp_extract_all(bounded, '(\d+\.?\d*)\s*gal\b', 1)
+        ] AS volume_gal,
+        [
+            regexp_extract_all(bounded, '(\d+\.?\d*)\s*inches?\b', 1),
+            regexp_extract_all(bounded, '(\d+\.?\d*)\s*in\b', 1)
+        ] AS size_inches,
+        [
+            regexp_extract_all(bounded, '(\d+\.?\d*)\s*feet\b', 1),
+            regexp_extract_all(bounded, '(\d+\.?\d*)\s*ft\b', 1)
+        ] AS size_feet,
+        [regexp_extract_all(bounded, '(\d+\.?\d*)\s*cm\b', 1)] AS size_cm,
+        [regexp_extract_all(bounded, '(\d+\.?\d*)\s*mm\b', 1)] AS size_mm,
+        [
+            regexp_extract_all(bounded, 'pack of (\d+)', 1),
+            regexp_extract_all(bounded, '(\d+)[-\s]pack', 1)
+        ] AS pack_count,
+        [
+            regexp_extract_all(bounded, '(\d+)\s*count', 1),
+            regexp_extract_all(bounded, '(\d+)\s*ct\b', 1)
+        ] AS item_count,
+        [
+            regexp_extract_all(bounded, '(\d+)\s*pcs?\b', 1),
+            regexp_extract_all(bounded, '(\d+)\s*pieces?\b', 1)
+        ] AS piece_count,
+        [regexp_extract_all(bounded, 'set of (\d+)', 1)] AS set_count,
+        [regexp_extract_all(bounded, 'value:\s*(\d+\.?\d*)', 1)] AS value_number
     FROM ${catalog_texts}
-),
-means AS (
-    SELECT
-        dataset,
-        sample_id,
-        measurement,
-        arg_max(
-            list_avg([replace(n, '|', '')::DOUBLE FOR n IN regexp_extract_all(marked, pattern, 1)]),
-            place
-        ) AS amount
-    FROM (SELECT *, unnest((SELECT list(spellings) FROM spellings), recursive := true) FROM texts)
-    GROUP BY ALL
-)
-PIVOT means
-ON measurement IN (
-    'weight_lbs', 'weight_oz', 'weight_kg', 'weight_g', 'volume_fl_oz', 'volume_ml', 'volume_l',
-    'volume_gal', 'size_inches', 'size_feet', 'size_cm', 'size_mm', 'pack_count', 'item_count',
-    'piece_count', 'set_count', 'value_number'
 )
-USING any_value(amount)
+SELECT
+    dataset,
+    sample_id,
+    list_avg(
+        list_filter(COLUMNS(* EXCLUDE (dataset, sample_id)), lambda found: found <> [])[-1]::DOUBLE[]
+    )
+FROM matches

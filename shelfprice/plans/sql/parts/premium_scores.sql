@@ -1,11 +1,10 @@
--- Each non-word character is fenced with bars, so that a word boundary becomes a character to match.
 SELECT
     dataset,
     sample_id,
     len(regexp_extract_all(
-        '|' || regexp_replace(lowered, '([^\pL\pN_])', '|\1|', 'g') || '|',
-        '\|(premium|luxury|high\|[- ]\|end|exclusive|deluxe|elite|professional|gourmet|artisan'
-        || '|handcrafted|limited\| \|edition|(high|top)\| \|quality|superior|finest|authentic'
-        || '|genuine|award\|-\|winning|signature|designer|crafted|custom)\|'
+        bounded,
+        '\b(premium|luxury|high-end|high end|exclusive|deluxe|elite|professional|gourmet|artisan'
+        || '|handcrafted|limited edition|high quality|top quality|superior|finest|authentic'
+        || '|genuine|award-winning|signature|designer|crafted|custom)\b'
     ))::INT AS premium_score
 FROM ${catalog_texts}

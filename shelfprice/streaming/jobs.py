@@ -13,12 +13,12 @@ from shelfprice.functions import attributes, metrics, text
 from shelfprice.functions.columns import finite_or_null
 from shelfprice.functions.prices import HISTOGRAM_BANDS, is_priced, price_band
 from shelfprice.operators.changes import is_applicable, latest_changes
-from shelfprice.operators.joins import broadcast_if_small
+from shelfprice.operators.joins import lookup
 from shelfprice.plans.scoring import saved_or_text_model
 from shelfprice.sources.location import job_folder
 from shelfprice.sources.tables import read_table
 from shelfprice.streaming.latest_table import LatestTable
-from shelfprice.streaming.running import keep_published, read_stream, run
+from shelfprice.streaming.running import keep_published, read_backlog, read_stream, run
 
 UNPRICED_BAND = "unpriced"
 
@@ -77,17 +77,14 @@ def stream_running_smape(
     """Keep each run's SMAPE and MAE up to date while its predictions are still arriving."""
     price = finite_or_null(F.col("price"))
     truth = read_table(spark, data_dir, "true_prices").select("sample_id", price.alias("actual"))
-    predicted, actual = price, F.col("actual")
-    totals = (
-        read_stream(spark, data_dir, "run_predictions")
-        .join(broadcast_if_small(truth), "sample_id", "left")
-        .groupBy("run_name")
-        .agg(
-            F.count("*").alias("n_rows"),
-            metrics.pair_count(predicted, actual).alias("n_samples"),
-            metrics.smape_masked(predicted, actual).alias("smape"),
-            metrics.mae(predicted, actual).alias("mae"),
-        )
+    arriving = read_stream(spark, data_dir, "run_predictions")
+    backlog = read_backlog(spark, data_dir, "run_predictions")
+    joined, actual = lookup(arriving, truth, "sample_id", backlog=backlog), F.col("actual")
+    totals = joined.groupBy("run_name").agg(
+        F.count("*").alias("n_rows"),
+        metrics.pair_count(price, actual).alias("n_samples"),
+        metrics.smape_masked(price, actual).alias("smape"),
+        metrics.mae(price, actual).alias("mae"),
     )
     return keep_published(totals, job_folder(spark, output_dir), interval)
 

@@ -14,15 +14,17 @@ BATCH_BYTES = 8 << 30
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The files of ``<name>.parquet`` as they arrive, with the table's declared schema."""
-    table = Location(spark, str(data_dir)) / f"{name}.parquet"
-    if not table.exists():
-        raise FileNotFoundError(f"table {name} is missing from {data_dir}")
     # The file source rejects the plain path of a single file, but accepts a pattern for it.
-    pattern = table.path.removesuffix("parquet") + "{parquet}"
+    pattern = _table_path(spark, data_dir, name).removesuffix("parquet") + "{parquet}"
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(pattern)
 
 
+def read_backlog(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """What has arrived of a stream so far, which may be nothing, as a plain table."""
+    return spark.read.schema(SCHEMAS[name]).parquet(_table_path(spark, data_dir, name))
+
+
 def run(writer: DataStreamWriter, folder: Location, interval: str | None) -> None:
     """Process what has arrived and return; with an ``interval`` such as "1 minute", keep going.
 
@@ -51,3 +53,10 @@ def current_figures(folder: Location, schema: StructType) -> DataFrame:
     if not is_published(folder):
         return empty_table(folder.spark, schema)
     return folder.spark.read.schema(schema).parquet((current_version(folder) / "figures").path)
+
+
+def _table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    table = Location(spark, str(data_dir)) / f"{name}.parquet"
+    if not table.exists():
+        raise FileNotFoundError(f"table {name} is missing from {data_dir}")
+    return table.path

@@ -2,6 +2,7 @@ import pytest
 
 from shelfprice.session import build_session
 from tests.odd_tables import odd_tables
+from tests.shop_tables import shop_tables
 from tests.support import sample_dir, write_tables
 
 
@@ -33,9 +34,21 @@ def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture(scope="session")
+def shop_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("shop"), **shop_tables())
+
+
+@pytest.fixture(params=["small_dir", "odd_dir"])
+def data_dir(request):
+    """The sample tables, and then the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
-def many_partitions(spark):
-    """Stop Spark from merging small partitions, so that few rows take the paths of many."""
+def as_if_large(spark, monkeypatch):
+    """Make few rows take the paths of many: no partition is merged and no group counts as small."""
+    monkeypatch.setattr("shelfprice.operators.quantiles.SMALL_GROUP_ROWS", 0)
     setting = "spark.sql.adaptive.coalescePartitions.enabled"
     spark.conf.set(setting, "false")
     yield

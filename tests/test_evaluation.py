@@ -84,18 +84,18 @@ def test_item_errors_are_rounded_only_in_the_file(spark, tmp_path):
     assert written.to_numpy().tolist() == [["a", 1, 3.0, 4.001, 1.0, 33.37]]
 
 
-def test_random_guesses_score_like_all_combinations(spark, small_dir):
-    training = finite(read_pandas(small_dir, "catalog_train")).price.to_numpy()
-    truth = finite(read_pandas(small_dir, "true_prices")).price.to_numpy()
+def test_random_guesses_score_like_all_combinations(spark, data_dir):
+    training = finite(read_pandas(data_dir, "catalog_train")).price.to_numpy()
+    truth = finite(read_pandas(data_dir, "true_prices")).price.to_numpy()
     expected = smape(training[:, None], truth)
-    rows = sorted(evaluation.random_price_baseline(spark, small_dir).collect())
+    rows = sorted(evaluation.random_price_baseline(spark, data_dir).collect())
     assert [row[:2] for row in rows] == [(trial, len(truth)) for trial in range(1, 11)]
     scores = [row.smape for row in rows]
     assert len(set(scores)) == 10
     assert scores == pytest.approx([expected] * 10, abs=200 / len(truth) ** 0.5)
     assert rows[0].mean_smape == pytest.approx(np.mean(scores))
     assert rows[0].mean_smape == pytest.approx(expected, abs=60 / len(truth) ** 0.5)
-    again = sorted(evaluation.random_price_baseline(spark, small_dir).collect())
+    again = sorted(evaluation.random_price_baseline(spark, data_dir).collect())
     assert [row.smape for row in again] == pytest.approx(scores, rel=1e-12)
 
 

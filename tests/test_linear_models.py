@@ -34,11 +34,6 @@ def usable(scores):
     return scores[MODELS].where(np.isfinite(scores[MODELS]) & (scores[MODELS] < 100))
 
 
-@pytest.fixture(params=["small_dir", "odd_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture
 def stack(data_dir):
     """The complete rows, the best three models and each fold's combiner."""

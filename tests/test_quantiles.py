@@ -47,7 +47,7 @@ def test_nothing_finite_has_no_quantiles(spark):
     assert quantiles(rows, F.col("x"), [0.5]) == (0, [None])
 
 
-def test_medians_of_groups_that_span_slices(spark, many_partitions):
+def test_medians_of_groups_that_span_slices(spark, as_if_large):
     random = np.random.default_rng(2)
     sizes = {"hot": 1000, "odd": 501, "pair": 2, "single": 1, **{f"g{i}": i for i in range(1, 30)}}
     table = pd.DataFrame({"key": np.repeat(list(sizes), list(sizes.values()))})
@@ -58,15 +58,15 @@ def test_medians_of_groups_that_span_slices(spark, many_partitions):
     pd.testing.assert_frame_equal(found.set_index("key").sort_index(), expected)
 
 
-def test_two_middle_values_in_different_slices(spark, many_partitions):
+def test_two_middle_values_in_different_slices(spark, as_if_large):
     rows = small_table(spark, [("k", float(x)) for x in (1, 2, 4, 8)], "key string, x double")
     assert group_medians(rows, "key", ["x"]).collect() == [("k", 3.0)]
 
 
-def test_sketched_quantiles_are_close_in_rank(spark, small_dir):
-    price = read_pandas(small_dir, "catalog_train").price
+def test_sketched_quantiles_are_close_in_rank(spark, data_dir):
+    price = read_pandas(data_dir, "catalog_train").price
     price = price[np.isfinite(price)]
-    rows = sorted(prices.approx_price_quantiles(spark, small_dir).collect())
+    rows = sorted(prices.approx_price_quantiles(spark, data_dir).collect())
     assert [row.permille for row in rows] == list(prices.CUT_POINTS)
     for permille, n, cut in rows:
         wanted, slack = permille / 1000 * n, 0.0001 * n + 1

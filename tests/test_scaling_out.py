@@ -52,7 +52,7 @@ def test_ranking_never_gathers_the_rows(plan_of, job):
     assert "LessThan(price,Infinity)" in plan
 
 
-def test_a_hot_key_does_not_pile_up_in_one_task(spark, many_partitions, nothing_fits_broadcast):
+def test_a_hot_key_does_not_pile_up_in_one_task(spark, as_if_large, nothing_fits_broadcast):
     key = F.expr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id END")
     rows = spark.range(12_000, numPartitions=4).withColumn("key", key)
     table = spark.range(6000).selectExpr("id AS key", "-id AS value")

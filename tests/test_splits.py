@@ -55,7 +55,7 @@ def test_shuffle_depends_on_the_seed_but_not_on_layout_or_cluster(spark, monkeyp
     assert positions(ids.orderBy(F.desc("id")).repartition(7)) == first
 
 
-def test_sorted_positions_follow_code_points(spark, many_partitions):
+def test_sorted_positions_follow_code_points(spark, as_if_large):
     names = ["", " a", "B", "a", "é", "\uffff", "😀", *(f"n{i}" for i in range(200))]
     rows = small_table(spark, [(name,) for name in names], "name string")
     numbered = sorted_position(rows, ["name"]).select("position", "name").collect()

@@ -33,7 +33,7 @@ def test_on_sample_tables(spark, tiny_dir, name):
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_odd_tables(spark, odd_dir, many_partitions, name):
+def test_on_odd_tables(spark, odd_dir, as_if_large, name):
     check(spark, name, odd_dir)
 
 
