@@ -107,7 +107,7 @@ class Levels:
     """
 
     columns: Sequence[str]
-    max_levels: int = 200
+    max_levels: int = 100
     places: Sequence[int] = ()
     levels: Sequence[str] = ()
 

@@ -84,12 +84,12 @@ def find_table(spark: SparkSession, data_dir: str, name: str) -> Location | None
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read a named input table and check its columns.
 
-    Pass ``spread`` ahead of costly per-row work: a small table is then dealt out over all cores by
-    its first column. A large one is never shuffled for this.
+    Pass ``spread`` ahead of costly per-row work: a table whose scan cannot occupy all cores is then
+    dealt out by its first column. A large Parquet table is never shuffled for this.
     """
-    rows = read_file(spark, _required_table(spark, data_dir, name).path, SCHEMAS[name])
-    cores = spark.sparkContext.defaultParallelism
-    if spread and _stored_bytes(rows) < cores * SMALL_TABLE_BYTES_PER_CORE:
+    path = _required_table(spark, data_dir, name).path
+    rows, cores = read_file(spark, path, SCHEMAS[name]), spark.sparkContext.defaultParallelism
+    if spread and _leaves_cores_idle(rows, path, cores):
         return rows.repartition(cores, SCHEMAS[name].names[0])
     return rows
 
@@ -146,8 +146,7 @@ def read_file(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     path = str(path)
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"{path} does not exist")
-    is_parquet = path.rstrip("/").endswith(".parquet")
-    rows = spark.read.parquet(path) if is_parquet else _read_csv(spark, path, schema)
+    rows = spark.read.parquet(path) if _is_parquet(path) else _read_csv(spark, path, schema)
     return conform(rows, schema, path)
 
 
@@ -188,9 +187,16 @@ def _required_table(spark: SparkSession, data_dir: str, name: str) -> Location:
     return place
 
 
-def _stored_bytes(scan: DataFrame) -> int:
-    """The size of a scan's files, from the listing that Spark has already made."""
-    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+def _is_parquet(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
+def _leaves_cores_idle(scan: DataFrame, path: str, cores: int) -> bool:
+    if not _is_parquet(path):
+        # A CSV file with quoted line breaks cannot be split, however large it is.
+        return scan.rdd.getNumPartitions() < cores
+    stored_bytes = scan._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return int(str(stored_bytes)) < cores * SMALL_TABLE_BYTES_PER_CORE
 
 
 def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
