@@ -1,5 +1,6 @@
 """Matching a keyword dictionary against catalog texts, and choosing categories by it."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from shelfprice.functions.text import lowered
 from shelfprice.operators.joins import fits_broadcast, lookup
 from shelfprice.session import collect_small, materialize
 
+log = logging.getLogger(__name__)
+
 NO_CATEGORY = "Other"
 MOST_STOP_WORDS = 100_000
 
@@ -20,6 +23,8 @@ def stop_words(word_lists: DataFrame, language: str) -> list[str]:
     """The lower-cased stop words that the dictionary table lists for a language."""
     listed = word_lists.where((F.col("list_kind") == "stop") & (F.col("list_name") == language))
     found = collect_small(listed.select(F.lower("term")), "stop words", MOST_STOP_WORDS)
+    if not found:
+        log.warning("no stop words are listed for %s", language)
     return sorted({word for (word,) in found})
 
 

@@ -38,10 +38,21 @@ def evaluate_predictions(
 
 
 def evaluate_files(
-    spark: SparkSession, predictions: str, truth: str, output_dir: str | None = None
+    spark: SparkSession,
+    predictions: str,
+    truth: str,
+    output_dir: str | None = None,
+    scale: str = "price",
 ) -> DataFrame:
-    """Score one ``sample_id,price`` file, CSV or Parquet, against another with the true prices."""
+    """Score one ``sample_id,price`` file, CSV or Parquet, against another with the true prices.
+
+    With the ``scale`` log1p, the predictions are estimates of ln(1 + price).
+    """
+    if scale not in ("price", "log1p"):
+        raise ValueError(f"scale must be price or log1p, not {scale}")
     predicted = read_file(spark, predictions, PRICES)
+    if scale == "log1p":
+        predicted = predicted.withColumn("price", F.expm1("price"))
     if "run_name" not in predicted.columns:
         predicted = predicted.withColumn("run_name", F.lit(str(predictions)))
     return _evaluate(predicted, read_file(spark, truth, PRICES), output_dir)

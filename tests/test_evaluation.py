@@ -47,6 +47,13 @@ def test_files_are_evaluated_into_json_and_a_report(spark, tmp_path, caplog):
     assert "misses the SMAPE target" in report and "18.18" in report and "100_up" in report
 
 
+def test_predictions_on_the_log_scale(spark, tmp_path):
+    (tmp_path / "run.csv").write_text(f"sample_id,price\n1,{np.log1p(120)}\n")
+    (tmp_path / "truth.csv").write_text("sample_id,price\n1,100\n")
+    paths = [str(tmp_path / name) for name in ("run.csv", "truth.csv")]
+    assert evaluation.evaluate_files(spark, *paths, scale="log1p").first().mae == pytest.approx(20)
+
+
 def test_evaluation_fails_on_a_missing_file_or_column(spark, tmp_path):
     run = tmp_path / "run.csv"
     with pytest.raises(FileNotFoundError):

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from shelfprice.operators.array_sums import CHUNK_LENGTH, sum_over_batches
 from shelfprice.operators.joins import fits_broadcast, lookup
-from shelfprice.plans import evaluation, extraction, prices, text_vectors
+from shelfprice.plans import evaluation, extraction, listings, prices, text_vectors
 from shelfprice.session import collect_small, shared_folder
 from shelfprice.sources.task_files import open_folder
+from tests.support import assert_same_rows
 
 
 @pytest.fixture
@@ -64,6 +65,19 @@ def test_a_hot_key_does_not_pile_up_in_one_task(spark, as_if_large, nothing_fits
     assert [size for *_, size in busy.groupBy("key", "task").count().collect()] == [1000] * 8
 
 
+@pytest.mark.parametrize(
+    "job", [listings.label_encode_brand, prices.stratified_folds, extraction.brand_price_summary]
+)
+def test_results_outlive_all_that_executors_hold(spark, odd_dir, as_if_large, job):
+    result = job(spark, odd_dir)
+    before = result.toArrow()
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_same_rows(result.toArrow(), before)
+
+
 def test_a_broadcast_is_measured_in_bytes(spark):
     def table(length):
         return spark.range(1000).selectExpr(f"repeat('x', int({length} + id)) AS text")
