@@ -11,11 +11,12 @@ from pyspark.sql.types import StructType
 
 from shelfprice.functions import patterns
 from shelfprice.sources.location import Location
-from shelfprice.sources.outputs import publish, published_versions
+from shelfprice.sources.outputs import is_published, publish, published_versions
 from shelfprice.sources.tables import PRICED_PRODUCTS, empty_table
 
 HEADER = ",".join(PRICED_PRODUCTS.names)
 RECORD_FAULTS = ("bad_shape", "bad_id", "bad_price")
+FEW_FILES = 1000
 
 _RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n)|")++'
 _FIELD_AFTER_COMMA = r',((?:"[^"]*+"|[^",]++|")*+)'
@@ -33,10 +34,10 @@ _PARTS = {
 
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The non-empty ``*.csv`` files of a folder, one per row."""
-    files = spark.read.schema("csv_text string").text(
-        str(folder), wholetext=True, pathGlobFilter="*.csv"
-    )
-    return files.select("_metadata.file_name", "csv_text")
+    files = spark.read.load(str(folder), "binaryFile", pathGlobFilter="*.csv")
+    # Spark gives the name percent-encoded, with any plus sign standing for itself.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return files.select(name.alias("file_name"), F.col("content").cast("string").alias("csv_text"))
 
 
 def check_records(files: DataFrame) -> DataFrame:
@@ -93,8 +94,6 @@ def load_new_files(files: DataFrame, table: Location) -> None:
     Accepted records, quarantine and the list of files are one write, published together. A load
     that stops half way is never read, and its files count as unseen.
     """
-    rejected_files = read_quarantine(table).where(F.col("verdict") == "bad_header")
-    seen = _read_part(table, "headers").union(rejected_files.select("file_name"))
     verdict, part = F.col("verdict"), F.col("part")
     destination = (
         F.when(verdict == "accepted", "accepted")
@@ -102,7 +101,7 @@ def load_new_files(files: DataFrame, table: Location) -> None:
         .otherwise("quarantine")
     )
     records = (
-        check_records(files.join(seen, "file_name", "anti"))
+        check_records(unseen_files(files, table))
         .withColumn("part", destination)
         .withColumn("record", F.when(part == "quarantine", F.col("record")))
     )
@@ -110,6 +109,18 @@ def load_new_files(files: DataFrame, table: Location) -> None:
         records.write.partitionBy("part").parquet((load / "records").path)
 
 
+def unseen_files(files: DataFrame, table: Location) -> DataFrame:
+    """The files whose names are in none of the table's loads."""
+    if not is_published(table):
+        return files
+    rejected = read_quarantine(table).where(F.col("verdict") == "bad_header")
+    seen = _read_part(table, "headers").union(rejected.select("file_name"))
+    unseen = files.join(seen, "file_name", "anti")
+    # Usually few files are new, and naming them lets the scan skip the contents of all others.
+    names = [name for (name,) in unseen.select("file_name").take(FEW_FILES + 1)]
+    return files.where(F.col("file_name").isin(names)) if len(names) <= FEW_FILES else unseen
+
+
 def read_accepted(table: Location) -> DataFrame:
     """The accepted records of all loads."""
     return _read_part(table, "accepted")

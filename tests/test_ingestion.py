@@ -14,6 +14,7 @@ from tests.odd_tables import odd_tables
 from tests.support import assert_same_rows, current, read_pandas, write_tables
 
 HEADER = "sample_id,catalog_content,image_link,price"
+LARGEST_FILE = "spark.sql.sources.binaryFile.maxLength"
 FILES = {
     "quoting.csv": f'{HEADER}\n1,"a,""b""\r\n\nc\\", x ,1.5\n"2","",,""\n\n3,\\,"""",-4',
     "crlf.csv": f"\r\n{HEADER}\r\n7,a,b,1\r\n\r\n7,a,b,1\r\n",
@@ -81,7 +82,9 @@ def test_broken_quoting_and_huge_fields_do_not_stop_the_job(spark, tmp_path):
     assert ("huge.csv", 5, 'a"' * 200_000, None, None) in rows
 
 
-def test_a_folder_is_loaded_once_and_faults_are_quarantined(spark, tmp_path):
+@pytest.mark.parametrize("few", [0, deliveries.FEW_FILES])
+def test_a_folder_is_loaded_once_and_faults_are_quarantined(spark, tmp_path, monkeypatch, few):
+    monkeypatch.setattr(deliveries, "FEW_FILES", few)
     inbox, table = tmp_path / "inbox", tmp_path / "table"
     inbox.mkdir()
     files = dict(FILES)
@@ -92,7 +95,7 @@ def test_a_folder_is_loaded_once_and_faults_are_quarantined(spark, tmp_path):
         return Counter(ingestion.ingest_catalog_csv(spark, "", str(table), str(inbox)).collect())
 
     assert load() == accepted(files.items())
-    files["late.csv"] = f"{HEADER}\n9,new,,3\n"
+    files["late + 100% new.csv"] = f"{HEADER}\n9,new,,3\n"
     assert load() == accepted(files.items())
     (current(table) / "_COMPLETE").unlink()
     assert load() == load() == accepted(files.items())
@@ -105,6 +108,23 @@ def test_a_folder_is_loaded_once_and_faults_are_quarantined(spark, tmp_path):
     }
 
 
+def test_a_rerun_does_not_read_the_files_that_are_loaded(spark, tmp_path):
+    (tmp_path / "old.csv").write_text(HEADER)
+    table = Location(spark, str(tmp_path / "_table"))
+    deliveries.load_new_files(deliveries.read_delivery_folder(spark, tmp_path), table)
+    (tmp_path / "new.csv").write_text(HEADER)
+    # From here on, reading the contents of the loaded file would be an error.
+    (tmp_path / "old.csv").write_text(HEADER * 10)
+    spark.conf.set(LARGEST_FILE, str(len(HEADER)))
+    try:
+        listed = deliveries.read_delivery_folder(spark, tmp_path)
+        assert deliveries.unseen_files(listed, table).collect() == [("new.csv", HEADER)]
+        with pytest.raises(Exception, match="exceeds the max length"):
+            listed.collect()
+    finally:
+        spark.conf.unset(LARGEST_FILE)
+
+
 def test_upserting_in_parts_or_twice_gives_the_same_catalog(spark, tmp_path, odd_dir):
     whole = ingestion.upsert_catalog(spark, odd_dir, str(tmp_path / "whole")).toArrow()
     source = odd_tables()
