@@ -2,9 +2,9 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from shelfprice.session import materialize
+from shelfprice.session import materialize, task_slots
 
 BROADCAST_BYTES = 64 << 20
 
@@ -14,10 +14,18 @@ HOT_KEYS = 10_000
 _ROW_OVERHEAD_BYTES = 32
 
 
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of ``tables`` has."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether ``table`` is small enough to send to every executor. Runs one job."""
-    fixed = _ROW_OVERHEAD_BYTES + 8 * len(table.columns)
-    row_bytes = sum(map(_variable_bytes, table.schema), F.lit(fixed).cast("long"))
+    sizes = (_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
+    row_bytes = sum(sizes, F.lit(_ROW_OVERHEAD_BYTES))
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
@@ -31,27 +39,49 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, however skewed in ``key``, to a ``table`` with few rows per key.
 
-    A table that measures small is broadcast. Otherwise only its entries for the most frequent keys
-    are, so the rows with those keys stay where they are and the rest shuffle evenly. The table is
-    read more than once; materialize it first if it is costly. ``how`` is left, inner or semi.
-    If ``rows`` is a stream, its frequent keys are taken from a ``backlog`` of the same rows.
+    A table that measures small is broadcast. Otherwise the rows with the most frequent keys are
+    joined apart, and the rest shuffle evenly. The entries of those keys are broadcast if they in
+    turn measure small, and else repeated for a salted join. The table is read more than once;
+    materialize it first if it is costly. ``how`` is left, inner or semi. If ``rows`` is a stream,
+    its frequent keys are taken from a ``backlog`` of the same rows.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
 
-    counts = (rows if backlog is None else backlog).groupBy(key).count()
-    frequent = counts.orderBy(F.desc("count"), key).limit(HOT_KEYS)
-    hot_keys = F.broadcast(materialize(frequent.select(F.col(key).alias("_hot_key"))))
-    is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
-    hot_entries = F.broadcast(table.join(hot_keys, is_hot, "semi"))
-    hot = rows.join(hot_keys, is_hot, "semi").join(hot_entries, key, how)
+    hot_key, size = (unused_name(name, rows, table) for name in ("hot_key", "key_rows"))
+    counts = (rows if backlog is None else backlog).groupBy(F.col(key).alias(hot_key)).count()
+    frequent = counts.orderBy(F.desc("count"), hot_key).limit(HOT_KEYS)
+    hot_keys = F.broadcast(materialize(frequent.withColumnRenamed("count", size)))
+    is_hot = F.col(key).eqNullSafe(F.col(hot_key))
+    hot_rows, hot_entries = (side.join(hot_keys, is_hot, "semi") for side in (rows, table))
     cold = rows.join(hot_keys, is_hot, "anti").join(table, key, how)
-    return hot.unionByName(cold)
+    if fits_broadcast(hot_entries):
+        return hot_rows.join(F.broadcast(hot_entries), key, how).unionByName(cold)
+
+    # Each key gets as many salts as it takes tasks to hold its rows.
+    salt = unused_name("salt", rows, table)
+    task_rows = (hot_keys.agg(F.sum(size)).first()[0] or 1) / task_slots(rows.sparkSession)
+    salts = F.ceil(F.col(size) / task_rows)
+    salted = rows.join(hot_keys, is_hot).withColumn(salt, F.pmod(F.xxhash64(_row_text()), salts))
+    repeated = table.join(hot_keys, is_hot).withColumn(
+        salt, F.explode(F.sequence(F.lit(0), salts - 1))
+    )
+    hot = salted.drop(hot_key, size).join(repeated.drop(hot_key, size), [key, salt], how)
+    return hot.drop(salt).unionByName(cold)
+
+
+def _row_text() -> Column:
+    """The whole row in a form that can be hashed, which a map column cannot."""
+    return F.struct("*").cast("string")
 
 
-def _variable_bytes(field: StructField) -> Column | int:
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        return F.coalesce(F.octet_length(field.name), F.lit(0))
-    if isinstance(field.dataType, ArrayType):
-        return F.coalesce(8 * F.array_size(field.name), F.lit(0))
-    return 0
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, (StringType, BinaryType)):
+        return slot + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(value, slot, lambda size, x: size + _value_bytes(x, kind.elementType))
+        return F.coalesce(items, slot)
+    return slot

@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -27,6 +29,18 @@ class Location:
         system, path = self._resolve()
         return system.exists(path)
 
+    def address(self) -> str:
+        """The path with its scheme and host, so that it names the same place inside tasks."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toString()
+
+    def create_folder(self) -> None:
+        """Make this an empty folder; fail if it already holds something."""
+        if self.children():
+            raise FileExistsError(f"{self.path} is not empty")
+        system, path = self._resolve()
+        system.mkdirs(path)
+
     def children(self) -> list[str]:
         """Sorted names in this folder; none if it does not exist."""
         system, path = self._resolve()
@@ -68,3 +82,15 @@ def job_folder(spark: SparkSession, path: str | None) -> Location:
     if path is not None:
         return Location(spark, str(path))
     return Location(spark, shared_folder(spark)) / f"shelfprice-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[Location]:
+    """A fresh folder in the shared folder, which is removed again when the block ends."""
+    folder = job_folder(spark, None)
+    folder.create_folder()
+    try:
+        yield folder
+    finally:
+        system, path = folder._resolve()
+        system.delete(path, True)

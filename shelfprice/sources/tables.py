@@ -87,10 +87,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     Pass ``spread`` ahead of costly per-row work: a table whose scan cannot occupy all cores is then
     dealt out by its first column. A large Parquet table is never shuffled for this.
     """
+    return read_table_as(spark, data_dir, name, SCHEMAS[name], spread)
+
+
+def read_table_as(
+    spark: SparkSession, data_dir: str, name: str, schema: StructType, spread: bool = False
+) -> DataFrame:
+    """Like ``read_table``, for a table of any name that has the columns of ``schema``."""
     path = _required_table(spark, data_dir, name).path
-    rows, cores = read_file(spark, path, SCHEMAS[name]), spark.sparkContext.defaultParallelism
+    rows, cores = read_file(spark, path, schema), spark.sparkContext.defaultParallelism
     if spread and _leaves_cores_idle(rows, path, cores):
-        return rows.repartition(cores, SCHEMAS[name].names[0])
+        return rows.repartition(cores, schema.names[0])
     return rows
 
 
@@ -195,8 +202,8 @@ def _leaves_cores_idle(scan: DataFrame, path: str, cores: int) -> bool:
     if not _is_parquet(path):
         # A CSV file with quoted line breaks cannot be split, however large it is.
         return scan.rdd.getNumPartitions() < cores
-    stored_bytes = scan._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    return int(str(stored_bytes)) < cores * SMALL_TABLE_BYTES_PER_CORE
+    stored_bytes = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    return stored_bytes < cores * SMALL_TABLE_BYTES_PER_CORE and len(scan.inputFiles()) < cores
 
 
 def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -1,10 +1,13 @@
 """File access from inside Python tasks, where Spark's own file systems are out of reach."""
 
-import os
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
+from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs
 
 
@@ -15,21 +18,34 @@ class TaskFolder(NamedTuple):
     def holds(self, name: str) -> bool:
         return self.system.get_file_info(f"{self.path}/{name}").type == fs.FileType.File
 
+    def open(self, name: str) -> pa.NativeFile:
+        """Open a file for reading at any offset."""
+        return self.system.open_input_file(f"{self.path}/{name}")
+
     def read(self, name: str) -> bytes:
-        with self.system.open_input_stream(f"{self.path}/{name}", compression=None) as stream:
-            return stream.read()
+        with self.open(name) as file:
+            return file.read()
 
-    def write(self, name: str, data: bytes) -> None:
+    @contextmanager
+    def create(self, name: str) -> Iterator[pa.NativeFile]:
         """Write under a hidden name first, so that ``name`` never holds half a file."""
         draft = f"{self.path}/.{uuid.uuid4().hex}.part"
         self.system.create_dir(self.path)
         with self.system.open_output_stream(draft, compression=None) as stream:
-            stream.write(data)
+            yield stream
         self.system.move(draft, f"{self.path}/{name}")
 
+    def write(self, name: str, data: bytes) -> None:
+        with self.create(name) as stream:
+            stream.write(data)
+
+
+def open_folder(address: str) -> TaskFolder:
+    """Open a ``file``, ``hdfs``, ``s3``, ``s3a`` or ``gs`` address from ``Location.address``.
 
-def open_folder(location: str) -> TaskFolder:
-    """A mounted path, or a ``file``, ``hdfs``, ``s3``, ``s3a`` or ``gs`` address."""
-    if not re.match(r"[a-z][a-z0-9]+:", location):
-        return TaskFolder(fs.LocalFileSystem(), os.path.abspath(location))
-    return TaskFolder(*fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", location)))
+    A path without a scheme is refused, because each executor would take it for its own disk.
+    """
+    if not re.match(r"[a-z][a-z0-9]+:", address):
+        raise ValueError(f"{address} has no scheme")
+    uri = quote(re.sub("^s3a:", "s3:", address), safe="/:@")
+    return TaskFolder(*fs.FileSystem.from_uri(uri))
