@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from shelfprice.llm.arrays import pack_runs, run_owners, run_ranges
 from shelfprice.llm.numbering import with_group_rank
+from shelfprice.llm.staging import stage
 from shelfprice.llm.tokenizing import shared_encoder
 from shelfprice.llm.words import SLICE_BYTES, id_and_text, sliced_batches
 from shelfprice.operators.joins import unused_name
-from shelfprice.session import materialize
+from shelfprice.sources.location import job_folder
 from shelfprice.sources.tables import small_table
 
 _SLOTS = "length long, first_rank long, end_rank long, times long, sequence long, offset long"
@@ -73,7 +74,8 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     equal length take their places in the order of a hash of their id, so reruns agree. Repeated
     rows each get a place, and no pieces give no rows.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
+    # In a columnar table, the passes that plan the places need not read the ids.
+    pieces = stage(pieces.drop("sequence_id", "offset"), job_folder(pieces.sparkSession, None))
     valid = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(pieces.groupBy(valid).count().collect())
     if None in histogram:
