@@ -52,12 +52,16 @@ _BY = r"\s*+x\s*+"
 _SIDE = r"([0-9](?<![0-9]\.?[0-9])[0-9.]*+)"
 _SIDE_UNIT = r'\s*+(?:inch|in|"|cm)?'
 _THREE_SIDES = _BY.join([_AMOUNT] * 3)
+# On to the first amount with a label in this line, or else to the last, which may stand on the next
+# line. Where the first leads nowhere, neither do those between; trying them would take cubic time.
+_ON_TO = r"(?:(?>[^\n]*?{0}:\s*(?=[0-9.]))|(?>[^\n]*{0}:\s*(?=[0-9.])))"
+_LENGTH_THEN_WIDTH = rf"(?<![^\n]){_ON_TO.format('length')}{_AMOUNT}{_ON_TO.format('width')}"
 DIMENSION_PHRASINGS = {
     "dimensions:": rf"dimensions:\s*{_THREE_SIDES}",
     "size:": rf"size:\s*{_THREE_SIDES}",
     "measurements:": rf"measurements:\s*{_THREE_SIDES}",
     "x": rf"{_SIDE}{_SIDE_UNIT}{_BY}{_SIDE}{_SIDE_UNIT}{_BY}{_SIDE}",
-    "height:": rf"length:\s*{_AMOUNT}[^\n]*?width:\s*{_AMOUNT}[^\n]*?height:\s*{_AMOUNT}",
+    "height:": rf"{_LENGTH_THEN_WIDTH}{_AMOUNT}[^\n]*?height:\s*{_AMOUNT}",
     "h:": rf"l{_BY}w{_BY}h:\s*{_THREE_SIDES}",
 }
 

@@ -1,5 +1,7 @@
 """Worked examples of the text functions. The product texts are made up for the tests."""
 
+import random
+import re
 import time
 
 import pytest
@@ -108,3 +110,22 @@ def test_long_runs_are_searched_to_the_end_without_stalling(spark):
     assert time.monotonic() - started < 60
     assert {row.pack_quantity for row in basic} == {6}
     assert {row.weight_kg for row in measured} == {row[0] for row in stated} == {3.0}
+
+
+def test_labelled_sides_are_those_that_trying_every_combination_finds(spark):
+    pick, amount = random.Random(5), r"\s*([0-9.]++)"
+    every_way = re.compile(rf"length:{amount}.*?width:{amount}.*?height:{amount}")
+    labels, gaps = ["length:", "width:", "height:"], ["", " ", " ", "\n", " ?"]
+
+    def phrase(number):
+        return f"{pick.choice(labels)}{pick.choice(gaps)}{number}{pick.choice(gaps)}"
+
+    texts = ["".join(map(phrase, range(1, 12))) for _ in range(3000)]
+    for content, box in applied(spark, attributes.dimensions, texts).items():
+        match = every_way.search(content)
+        assert box[:3] == (tuple(map(float, match.groups())) if match else (None,) * 3)
+
+    started = time.monotonic()
+    endless = "length: 1 width: 2 " * 30_000 + "\nheight: 3"
+    assert applied(spark, attributes.dimensions, [endless])[endless].volume == -1
+    assert time.monotonic() - started < 10
