@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -42,11 +43,11 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that return a DataFrame, by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -55,12 +56,12 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shelfprice", description="Run a catalog or price job.")
+def build_parser(modules: Sequence[ModuleType], program: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run one of these Spark jobs.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
     parser.add_argument("--save-result", metavar="PATH", help="write the result table as Parquet")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -69,13 +70,17 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    modules: Sequence[ModuleType] = JOB_MODULES,
+    program: str = "shelfprice",
+) -> None:
     """Run one job, and show the start of its result unless that is to be saved."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules, program).parse_args(arguments))
     job, master, target = (options.pop(name) for name in ("job", "master", "save_result"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfprice").setLevel(logging.INFO)
-    result = jobs()[job](build_session(master), **options)
+    result = jobs(modules)[job](build_session(master), **options)
     if target:
         result.write.parquet(target)
     else:
@@ -83,12 +88,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    """Offer a text or number parameter as an option; others are only for Python callers."""
+    """Offer a text, number or switch as an option; other parameters are only for Python."""
     kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
-    if kind not in (str, int, float):
+    if kind not in (str, int, float, bool):
         return
     flag = "--" + parameter.name.replace("_", "-")
-    if parameter.default is inspect.Parameter.empty:
+    if kind is bool:
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
+    elif parameter.default is inspect.Parameter.empty:
         command.add_argument(flag, type=kind, required=True)
     else:
         hint = None if parameter.default is None else f"default: {parameter.default}"

@@ -8,6 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def column_named(name: str) -> Column:
+    """The column of just this name, which may hold dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 

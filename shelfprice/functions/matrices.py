@@ -49,12 +49,12 @@ class SparseRows(NamedTuple):
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(entries)]
         return pa.Array.from_buffers(pa.binary(), self.height, buffers)
 
-    def dense(self, width: int) -> np.ndarray:
-        """The first ``width`` columns."""
-        matrix = np.zeros((self.height, width))
-        kept = self.columns < width
-        matrix[self.rows[kept], self.columns[kept]] = self.values[kept]
-        return matrix
+    def to_structs(self) -> pa.Array:
+        """Each row as the lists ``columns`` and ``values``."""
+        bounds = self._bounds().astype(np.int32)
+        parts = {"columns": self.columns.astype(np.int32), "values": self.values}
+        lists = [pa.ListArray.from_arrays(bounds, part) for part in parts.values()]
+        return pa.StructArray.from_arrays(lists, list(parts))
 
     def transposed(self, width: int) -> "SparseRows":
         order = np.argsort(self.columns.astype(np.min_scalar_type(width)), kind="stable")

@@ -1,26 +1,23 @@
 """Feature blocks: descriptions of model inputs that can be fitted, combined and saved.
 
 ``fit`` returns a copy that holds what was learned from the given rows, so one description serves
-every fold. The learned state is small whatever the data: its size is set by the block's parameters.
+every fold. Blocks give sparse inputs, so a row costs what it contains and not what the block knows.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 from typing import Protocol
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfprice.functions.columns import constant_array, finite_or_null, let
-from shelfprice.operators import scaling
-from shelfprice.operators.encoding import level
+from shelfprice.functions.columns import constant_array, finite_or_null, let, record
+from shelfprice.models.inputs import entries_of, from_dense, from_entries
+from shelfprice.operators import encoding, scaling
 from shelfprice.operators.scaling import Imputer, Scaler
-from shelfprice.operators.tfidf import TermRules, Vocabulary, fit_vocabulary, vocabulary_table
-
-# Text weights and components enter models with this many decimals. That costs no accuracy, and
-# halves the time in which Spark sorts out a feature's distinct values before growing trees.
-TEXT_DECIMALS = 3
+from shelfprice.operators.tfidf import TermRules, Vocabulary, fit_vocabulary
+from shelfprice.session import cached
 
 
 class Block(Protocol):
@@ -29,14 +26,28 @@ class Block(Protocol):
         """The number of features, once fitted."""
 
     def fit(self, rows: DataFrame) -> "Block":
-        """Learn from training rows, which have a ``label``."""
+        """Learn from training rows."""
+
+    def add(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's features, in the form of ``models.inputs``, as the column ``name``."""
+
+
+class Dense:
+    """A block in which every row has every feature."""
+
+    def fit(self, rows: DataFrame) -> "Dense":
+        return self
 
     def values(self) -> Column:
         """A row's features as an array of doubles."""
+        raise NotImplementedError
+
+    def add(self, rows: DataFrame, name: str) -> DataFrame:
+        return rows.withColumn(name, from_dense(self.values(), self.width))
 
 
 @dataclass(frozen=True)
-class Numbers:
+class Numbers(Dense):
     """Numeric columns as they are."""
 
     columns: Sequence[str]
@@ -45,105 +56,68 @@ class Numbers:
     def width(self) -> int:
         return len(self.columns)
 
-    def fit(self, rows: DataFrame) -> "Numbers":
-        return self
-
     def values(self) -> Column:
         return F.array(*self.columns).cast("array<double>")
 
 
 @dataclass(frozen=True)
-class Vector:
+class Vector(Dense):
     """An array column as it is."""
 
     column: str
     width: int
 
-    def fit(self, rows: DataFrame) -> "Vector":
-        return self
-
     def values(self) -> Column:
         return F.col(self.column).cast("array<double>")
 
 
 @dataclass(frozen=True)
 class Terms:
-    """TF-IDF weights of a column of words.
-
-    Spark's trees and the linear solvers work on dense rows, so their cost grows with every term.
-    With ``keep``, weights are still normalised over the whole vocabulary, but only the ``keep``
-    terms whose presence explains most of the label's variance become features.
-    """
+    """TF-IDF weights of a column of words, one feature for every term of the vocabulary."""
 
     column: str
     rules: TermRules
-    keep: int | None = None
     vocabulary: Vocabulary | None = None
 
     @property
     def width(self) -> int:
-        return min(len(self.vocabulary.terms), self.keep or self.rules.max_terms)
+        return len(self.vocabulary.terms)
 
     def fit(self, rows: DataFrame) -> "Terms":
-        if self.keep is None:
-            return replace(self, vocabulary=fit_vocabulary(rows, F.col(self.column), self.rules))
-        n, mean = rows.agg(F.count("*"), F.avg("label")).first()
-        table = vocabulary_table(rows, F.col(self.column), self.rules, F.col("label") - mean)
-        with_term, excess = table["doc_freq"].to_numpy(), table["label_sum"].to_numpy()
-        explained = excess**2 / with_term / np.maximum(n - with_term, 1)
-        # Single precision lets terms of the same documents tie, whatever the order of summation.
-        telling_first = table.take(np.argsort(-explained.astype(np.float32), kind="stable"))
-        return replace(self, vocabulary=Vocabulary.from_table(self.rules, telling_first))
+        return replace(self, vocabulary=fit_vocabulary(rows, F.col(self.column), self.rules))
 
-    def values(self) -> Column:
-        return self.vocabulary.dense_vectors(F.col(self.column), self.width, TEXT_DECIMALS)
+    def add(self, rows: DataFrame, name: str) -> DataFrame:
+        return rows.withColumn(name, self.vocabulary.sparse_vectors(F.col(self.column)))
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Levels:
-    """One-hot indicators for the ``max_levels`` commonest levels of some string columns.
+    """One-hot indicators for all levels of some string columns, which are kept in a table.
 
-    Null is the level "unknown". Rarer and unseen levels are all zeros.
+    Null is the level "unknown". A level that no training row has is all zeros.
     """
 
     columns: Sequence[str]
-    max_levels: int = 100
-    places: Sequence[int] = ()
-    levels: Sequence[str] = ()
-
-    @property
-    def width(self) -> int:
-        return len(self.levels)
+    slots: DataFrame | None = None
+    width: int = 0
 
     def fit(self, rows: DataFrame) -> "Levels":
-        commonest = (
-            rows.select(F.posexplode(self._own_levels()).alias("place", "level"))
-            .groupBy("place", "level")
-            .count()
-            .orderBy(F.desc("count"), "place", "level")
-            .take(self.max_levels)
-        )
-        return replace(
-            self, places=[row.place for row in commonest], levels=[row.level for row in commonest]
-        )
-
-    def values(self) -> Column:
-        places, levels = constant_array(self.places, "int"), constant_array(self.levels, "string")
-
-        def indicators(own: Column) -> Column:
-            return F.zip_with(places, levels, lambda place, known: own[place] == known)
+        slots = encoding.one_hot_slots(rows, self.columns)
+        return Levels(self.columns, slots, slots.count())
 
-        return let(self._own_levels(), indicators).cast("array<double>")
-
-    def _own_levels(self) -> Column:
-        return F.array(*map(level, self.columns)).cast("array<string>")
+    def add(self, rows: DataFrame, name: str) -> DataFrame:
+        names = [f"{column}_slot" for column in self.columns]
+        own = F.array_compact(F.array(*names).cast("array<int>"))
+        inputs = record(columns=own, values=F.array_repeat(F.lit(1.0), F.size(own)))
+        slotted = encoding.with_slots(rows, self.slots, self.columns)
+        return slotted.withColumn(name, inputs).drop(*names)
 
 
 @dataclass(frozen=True)
-class MedianFilled:
+class MedianFilled(Dense):
     """A block with the training median in place of null and non-finite values."""
 
-    block: Block
+    block: Dense
     imputer: Imputer | None = None
 
     @property
@@ -159,10 +133,10 @@ class MedianFilled:
 
 
 @dataclass(frozen=True)
-class Scaled:
+class Scaled(Dense):
     """A block scaled by median and interquartile range, or by mean and standard deviation."""
 
-    block: Block
+    block: Dense
     robust: bool = True
     scaler: Scaler | None = None
 
@@ -180,14 +154,55 @@ class Scaled:
 
 
 @dataclass(frozen=True)
-class Compressed:
-    """A block with logarithmic tails, and 0 for what is not finite.
+class ScaledSparse:
+    """A sparse block scaled by median and interquartile range, which stays sparse.
 
-    Numbers read from free text include twenty-digit serial numbers, one of which is enough to wreck
-    a linear model. The order of values, which is all that trees see, stays the same.
+    A feature that is 0 in over three quarters of the rows has all its quartiles at 0, so scaling
+    leaves it as it is. Only the other, ``common`` features change.
     """
 
     block: Block
+    common: Sequence[int] = ()
+    scaler: Scaler | None = None
+
+    @property
+    def width(self) -> int:
+        return self.block.width
+
+    def fit(self, rows: DataFrame) -> "ScaledSparse":
+        block = self.block.fit(rows)
+        with cached(block.add(rows, "inputs").select("inputs")) as inputs:
+            uses = inputs.select(F.explode("inputs.columns")).groupBy("col").count()
+            often = uses.where(4 * F.col("count") >= inputs.count())
+            fitted = ScaledSparse(block, sorted(column for column, _ in often.collect()))
+            values = fitted._common_values(F.col("inputs"))
+            scaler = scaling.fit_robust_scaler(inputs, values, len(fitted.common))
+        return replace(fitted, scaler=scaler)
+
+    def add(self, rows: DataFrame, name: str) -> DataFrame:
+        common, inputs = constant_array(self.common, "int"), F.col(name)
+        scaled = record(columns=common, values=self.scaler.apply(self._common_values(inputs)))
+        rare = F.filter(entries_of(inputs), lambda e: ~F.array_contains(common, e["column"]))
+        merged = from_entries(F.sort_array(F.concat(rare, entries_of(scaled))))
+        return self.block.add(rows, name).withColumn(name, merged)
+
+    def _common_values(self, inputs: Column) -> Column:
+        def pick(by_column: Column) -> Column:
+            common = constant_array(self.common, "int")
+            return F.transform(common, lambda column: F.coalesce(by_column[column], F.lit(0.0)))
+
+        return let(F.map_from_arrays(inputs["columns"], inputs["values"]), pick)
+
+
+@dataclass(frozen=True)
+class Compressed(Dense):
+    """A block with logarithmic tails, and 0 for what is not finite.
+
+    Numbers read from free text include twenty-digit serial numbers, one of which is enough to make
+    a feature useless to a linear model. The order of values, which is all that trees see, stays.
+    """
+
+    block: Dense
 
     @property
     def width(self) -> int:
@@ -216,5 +231,16 @@ class Joined:
     def fit(self, rows: DataFrame) -> "Joined":
         return Joined([block.fit(rows) for block in self.blocks])
 
-    def values(self) -> Column:
-        return F.concat(*(block.values() for block in self.blocks))
+    def add(self, rows: DataFrame, name: str) -> DataFrame:
+        def moved(part: str, offset: int) -> Column:
+            return F.transform(f"{part}.columns", lambda column: column + offset)
+
+        parts = [f"{name}_{number}" for number in range(len(self.blocks))]
+        for block, part in zip(self.blocks, parts, strict=True):
+            rows = block.add(rows, part)
+        offsets = accumulate((block.width for block in self.blocks), initial=0)
+        joined = record(
+            columns=F.concat(*map(moved, parts, offsets)),
+            values=F.concat(*(f"{part}.values" for part in parts)),
+        )
+        return rows.withColumn(name, joined).drop(*parts)

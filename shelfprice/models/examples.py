@@ -1,53 +1,38 @@
-"""Training examples in the two forms that learners read."""
+"""Training examples, and how they are spread over tasks."""
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from typing import NamedTuple
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
-from shelfprice.session import cached, task_slots
+from shelfprice.session import cached
 
-# Every task of a tree level sends a histogram of all features, which does not pay for fewer rows.
-FEWEST_ROWS_PER_TASK = 16_000
-MOST_ROWS_PER_TASK = 500_000
+# Every task of a tree level sends a histogram of all features, at about the cost of this many rows.
+HISTOGRAM_ROWS = 4000
+MOST_ROWS_PER_TASK = 200_000
 
 
 class Examples(NamedTuple):
-    """``rows`` have an array of ``width`` ``inputs`` and a ``label``, and suit a single pass.
+    """``rows`` have sparse ``inputs`` out of ``width`` features, and a ``label``.
 
-    ``vectors`` holds the same for Spark ML, and is cached if and when a learner first reads it. The
-    ``validation`` vectors, if any, may only decide when to stop.
+    The ``validation`` rows, if any, have the same form and may only decide when to stop.
     """
 
     width: int
     rows: DataFrame
-    vectors: DataFrame
-    validation: DataFrame | None
-
-
-@contextmanager
-def training_examples(
-    rows: DataFrame, key: str, width: int, validation: DataFrame | None = None
-) -> Iterator[Examples]:
-    """Offer rows that are unique in ``key`` to learners, and free the cache afterwards."""
-    n_rows = rows.count()
-    if n_rows == 0 or width == 0:
-        raise ValueError(f"cannot train on {n_rows} rows with {width} features")
-    worthwhile = min(n_rows / FEWEST_ROWS_PER_TASK, task_slots(rows.sparkSession))
-    tasks = math.ceil(max(worthwhile, n_rows / MOST_ROWS_PER_TASK, 2))
-    # Trees sample rows by position, so ordering them by key is what makes a fit repeatable.
-    ordered = _with_vectors(rows, width).repartition(tasks, key).sortWithinPartitions(key)
-    checks = None if validation is None else _with_vectors(validation, width)
-    with cached(ordered.select("features", "label")) as vectors:
-        yield Examples(width, rows, vectors, checks)
-
-
-def _with_vectors(rows: DataFrame, width: int) -> DataFrame:
-    """Add ``features``. The assembler stores each vector sparse or dense, whichever is smaller."""
-    dense = array_to_vector("inputs").alias("dense", metadata={"ml_attr": {"num_attrs": width}})
-    assembler = VectorAssembler(inputCols=["dense"], outputCol="features")
-    return assembler.transform(rows.select("*", dense))
+    validation: DataFrame | None = None
+
+
+def training_tasks(n_rows: int) -> int:
+    """As many tasks as balance reading rows against merging histograms."""
+    return math.ceil(max(2, math.sqrt(n_rows / HISTOGRAM_ROWS), n_rows / MOST_ROWS_PER_TASK))
+
+
+def laid_out(rows: DataFrame, key: str, n_rows: int) -> AbstractContextManager[DataFrame]:
+    """Cache rows that are unique in ``key`` in a layout that follows from the data alone.
+
+    Trees sample rows by partition and position, so this is what makes a fit give the same model on
+    any cluster. A filter keeps the layout, so all folds share it.
+    """
+    return cached(rows.repartition(training_tasks(n_rows), key).sortWithinPartitions(key))

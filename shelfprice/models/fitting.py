@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.models.blocks import Block
-from shelfprice.models.examples import FEWEST_ROWS_PER_TASK, Examples, training_examples
-from shelfprice.session import CONCURRENT_JOBS, concurrently, materialize, task_slots
+from shelfprice.models.examples import Examples, laid_out, training_tasks
+from shelfprice.models.trees import BoostedModel
+from shelfprice.session import CONCURRENT_JOBS, cached, concurrently, materialize, task_slots
 
 
 class Model(Protocol):
     def score(self, rows: DataFrame, inputs: str, output: str) -> DataFrame:
-        """Add the prediction for the array column ``inputs`` as the column ``output``."""
+        """Add the prediction for the sparse column ``inputs`` as the column ``output``."""
 
 
 class Learner(Protocol):
@@ -31,8 +32,8 @@ class Predictor:
     models: Mapping[str, Model]
 
     def score(self, rows: DataFrame, suffix: str = "") -> DataFrame:
-        """Add one column per model, under its name. Needs no shuffle and works on streams."""
-        rows = rows.withColumn("inputs", self.features.values())
+        """Add one column per model, under its name."""
+        rows = self.features.add(rows, "inputs")
         for name, model in self.models.items():
             rows = model.score(rows, "inputs", name + suffix)
         return rows.drop("inputs")
@@ -49,14 +50,8 @@ class Recipe:
     learners: Mapping[str, Learner]
     key: str = "sample_id"
 
-    def fit(self, training: DataFrame, validation: DataFrame | None = None) -> Predictor:
-        features = self.features.fit(training)
-        columns = [self.key, features.values().alias("inputs"), "label"]
-        rows = training.select(*columns)
-        checks = None if validation is None else validation.select(*columns)
-        with training_examples(rows, self.key, features.width, checks) as examples:
-            models = {name: learner.fit(examples) for name, learner in self.learners.items()}
-        return Predictor(features, models)
+    def fit(self, rows: DataFrame) -> Predictor:
+        return self._fit_without(rows, [None])[0]
 
     def fit_folds(self, rows: DataFrame, folds: int) -> list[Predictor]:
         """One predictor per ``fold``, whose features and models never saw that fold's rows."""
@@ -68,15 +63,32 @@ class Recipe:
         return by_fold, final
 
     def _fit_without(self, rows: DataFrame, left_out: Sequence[int | None]) -> list[Predictor]:
+        spark, n_rows = rows.sparkSession, rows.count()
+        # Once a single fit keeps the cluster busy, more than two at once only crowd the cache.
+        at_once = 2 if training_tasks(n_rows) >= task_slots(spark) else CONCURRENT_JOBS
+
         def fit(fold: int | None) -> Predictor:
-            if fold is None:
-                return self.fit(rows)
-            return self.fit(rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold))
+            training = shared if fold is None else shared.where(F.col("fold") != fold)
+            features = self.features.fit(training)
 
-        # Once a single fit keeps the cluster busy, more than two at once only crowd the cache.
-        spark = rows.sparkSession
-        fills_cluster = rows.count() >= FEWEST_ROWS_PER_TASK * task_slots(spark)
-        return concurrently(spark, fit, left_out, 2 if fills_cluster else CONCURRENT_JOBS)
+            def inputs_of(part: DataFrame) -> DataFrame:
+                return features.add(part, "inputs").select("inputs", "label")
+
+            checks = None if fold is None else inputs_of(shared.where(F.col("fold") == fold))
+            with cached(inputs_of(training)) as own:
+                if not features.width or own.isEmpty():
+                    raise ValueError(f"cannot train on {n_rows} rows of {features.width} features")
+                examples = Examples(features.width, own, checks)
+                models = concurrently(
+                    spark,
+                    lambda learner: learner.fit(examples),
+                    self.learners.values(),
+                    max(at_once // len(left_out), 1),
+                )
+            return Predictor(features, dict(zip(self.learners, models, strict=True)))
+
+        with laid_out(rows, self.key, n_rows) as shared:
+            return concurrently(spark, fit, left_out, at_once)
 
 
 def out_of_fold(by_fold: Sequence[Predictor], rows: DataFrame, carry: Sequence[str]) -> DataFrame:
@@ -89,15 +101,23 @@ def out_of_fold(by_fold: Sequence[Predictor], rows: DataFrame, carry: Sequence[s
     return reduce(DataFrame.union, concurrently(rows.sparkSession, score, range(len(by_fold))))
 
 
-def average_over_folds(by_fold: Sequence[Predictor], rows: DataFrame) -> DataFrame:
-    """Add each model's mean score over the predictors, in one pass over ``rows``."""
+def average_over_folds(
+    by_fold: Sequence[Predictor], rows: DataFrame, carry: Sequence[str]
+) -> DataFrame:
+    """``carry`` and each model's mean score over the predictors, in one pass over ``rows``."""
     scored, suffixes = rows, [f"_{fold}" for fold in range(len(by_fold))]
     for predictor, suffix in zip(by_fold, suffixes, strict=True):
         scored = predictor.score(scored, suffix)
     means = [
         mean_of([name + suffix for suffix in suffixes]).alias(name) for name in by_fold[0].models
     ]
-    return scored.select(*rows.columns, *means)
+    return scored.select(*carry, *means)
+
+
+def boosting_rounds(by_fold: Sequence[Predictor]) -> dict[str, list[int]]:
+    """How many rounds each boosted model has in each fold."""
+    boosted = [name for name, model in by_fold[0].models.items() if isinstance(model, BoostedModel)]
+    return {name: [predictor.models[name].rounds for predictor in by_fold] for name in boosted}
 
 
 def mean_of(columns: Sequence[str]) -> Column:

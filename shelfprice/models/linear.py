@@ -1,55 +1,80 @@
-"""Ridge and elastic-net regression from one pass over the data.
+"""Ridge and elastic-net regression, with penalties that mean the same whatever the data's spread.
 
 Both depend on the rows only through the sums of products of (1, features, label). Those sums add up
-across tasks and across folds, and leave a problem of features x features to solve exactly. Unlike
-in Spark ML, a penalty therefore means the same whatever the spread of features and label.
+across tasks and across folds in one pass, and leave a problem of features x features to solve.
+Where that square would be large, Spark ML finds the same minimum by passes over the sparse rows.
 """
 
+import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfprice.functions.columns import array_sum, constant_array
+from shelfprice.functions.columns import array_sum, clip, constant_array
 from shelfprice.functions.matrices import to_matrix
 from shelfprice.models.examples import Examples
+from shelfprice.models.inputs import dot, to_vector
 from shelfprice.operators.array_sums import sum_over_batches
+from shelfprice.session import materialize
 
-MOST_FEATURES = 4096
+log = logging.getLogger(__name__)
+
+ONE_PASS_FEATURES = 1024
 
 
 @dataclass(frozen=True)
 class LinearModel:
+    """With ``bounds``, ``score`` stays between these two values."""
+
     weights: list[float]
     intercept: float
+    bounds: Sequence[float] | None = None
 
     def coefficients(self, names: Sequence[str]) -> dict[str, float]:
         return dict(zip(names, self.weights, strict=True)) | {"intercept": self.intercept}
 
-    def predict(self, inputs: Column) -> Column:
-        terms = F.zip_with(inputs, constant_array(self.weights), lambda value, by: value * by)
+    def predict(self, values: Column) -> Column:
+        """The linear function of an array of all features."""
+        terms = F.zip_with(values, constant_array(self.weights), lambda value, by: value * by)
         return array_sum(terms) + self.intercept
 
     def score(self, rows: DataFrame, inputs: str, output: str) -> DataFrame:
-        return rows.withColumn(output, self.predict(F.col(inputs)))
+        rows = rows.withColumn(output, dot(F.col(inputs), self.weights) + self.intercept)
+        return rows.withColumn(output, clip(F.col(output), *self.bounds)) if self.bounds else rows
 
 
 @dataclass(frozen=True)
 class Ridge:
-    """Minimises summed squared error + ``penalty`` * summed squared weights; free intercept."""
+    """Minimises summed squared error + ``penalty`` * summed squared weights; free intercept.
+
+    With ``within_labels``, scores never leave the range of the training labels. A fit by passes
+    ends when one lowers the objective by less than the share ``tolerance``.
+    """
 
     penalty: float = 1.0
+    within_labels: bool = False
+    iterations: int = 2000
+    tolerance: float = 1e-11
 
     def fit(self, examples: Examples) -> LinearModel:
-        return self.solve(product_sums(examples.rows, examples.width))
+        return _fit(examples, self)
+
+    def penalties_per_row(self, n_rows: int) -> tuple[float, float]:
+        """The factors of |w| and of w^2 / 2 beside half the mean squared error."""
+        return 0.0, self.penalty / n_rows
 
     def solve(self, sums: np.ndarray) -> LinearModel:
         scatter, towards_label = _centred(sums)
         penalised = scatter + self.penalty * np.eye(len(scatter))
-        return _with_intercept(np.linalg.solve(penalised, towards_label), sums)
+        # Features may differ by many orders of magnitude, and huge ones be all but collinear.
+        sizes = np.sqrt(np.maximum(penalised.diagonal(), np.finfo(float).tiny))
+        balanced = np.linalg.pinv(penalised / sizes / sizes[:, None], 1e-13, hermitian=True)
+        return _with_intercept(balanced @ (towards_label / sizes) / sizes, sums)
 
 
 @dataclass(frozen=True)
@@ -62,18 +87,23 @@ class ElasticNet:
     penalty: float = 1.0
     l1_share: float = 0.5
     iterations: int = 2000
+    within_labels: bool = False
+    tolerance: float = 1e-11
 
     def fit(self, examples: Examples) -> LinearModel:
-        return self.solve(product_sums(examples.rows, examples.width))
+        return _fit(examples, self)
+
+    def penalties_per_row(self, n_rows: int) -> tuple[float, float]:
+        return self.penalty * self.l1_share, self.penalty * (1 - self.l1_share)
 
     def solve(self, sums: np.ndarray) -> LinearModel:
         covariance, unexplained = (moment / sums[0, 0] for moment in _centred(sums))
-        l1, l2 = self.penalty * self.l1_share, self.penalty * (1 - self.l1_share)
+        l1, l2 = self.penalties_per_row(sums[0, 0])
         weights = np.zeros(len(covariance))
-        varying = np.flatnonzero(covariance.diagonal() > 0)
+        varies = covariance.diagonal() > 0
         for _ in range(self.iterations):
             before = weights.copy()
-            for j in varying:
+            for j in np.flatnonzero(varies & ((weights != 0) | (np.abs(unexplained) > l1))):
                 pull = unexplained[j] + covariance[j, j] * weights[j]
                 weight = (pull - min(max(pull, -l1), l1)) / (covariance[j, j] + l2)
                 unexplained -= covariance[j] * (weight - weights[j])
@@ -85,15 +115,62 @@ class ElasticNet:
 
 def product_sums(rows: DataFrame, width: int) -> np.ndarray:
     """The sums of all pairwise products of (1, the array ``inputs``, ``label``)."""
-    if width > MOST_FEATURES:
-        raise ValueError(f"linear models take at most {MOST_FEATURES} features, not {width}")
+    return product_sums_by_fold(rows.withColumn("fold", F.lit(0)), width, 1)[0]
+
+
+def product_sums_by_fold(rows: DataFrame, width: int, folds: int) -> np.ndarray:
+    """The ``product_sums`` of each ``fold``, from one pass."""
 
     def contribution(batch: pa.RecordBatch) -> np.ndarray:
         inputs, label = to_matrix(batch["inputs"], width), batch["label"].to_numpy()
-        design = np.column_stack([np.ones(len(batch)), inputs, label])
-        return design.T @ design
+        parts = batch["fold"].to_numpy() == np.arange(folds)[:, None]
+        return np.stack([_products(inputs[part], label[part]) for part in parts])
+
+    shape = (folds, width + 2, width + 2)
+    return sum_over_batches(rows.select("inputs", "label", "fold"), contribution, shape)
+
+
+def _products(inputs: np.ndarray, label: np.ndarray) -> np.ndarray:
+    design = np.column_stack([np.ones(len(label)), inputs, label])
+    return design.T @ design
 
-    return sum_over_batches(rows.select("inputs", "label"), contribution, (width + 2, width + 2))
+
+def _fit(examples: Examples, learner: Ridge | ElasticNet) -> LinearModel:
+    width = examples.width
+
+    def contribution(batch: pa.RecordBatch) -> np.ndarray:
+        inputs, columns = np.zeros((len(batch), width)), batch["columns"]
+        inputs[columns.value_parent_indices(), columns.flatten()] = batch["values"].flatten()
+        return _products(inputs, batch["label"].to_numpy())
+
+    if width <= ONE_PASS_FEATURES:
+        entries = examples.rows.select("inputs.*", "label")
+        model = learner.solve(sum_over_batches(entries, contribution, (width + 2, width + 2)))
+    else:
+        model = _fit_by_passes(examples, learner)
+    if learner.within_labels:
+        return replace(model, bounds=[*examples.rows.agg(F.min("label"), F.max("label")).first()])
+    return model
+
+
+def _fit_by_passes(examples: Examples, learner: Ridge | ElasticNet) -> LinearModel:
+    # Without the checkpoint, the whole plan behind the rows would be shipped with every pass.
+    features = to_vector("inputs", examples.width).alias("features")
+    vectors = materialize(examples.rows.select(features, "label"))
+    n_rows, spread = vectors.agg(F.count("*"), F.stddev_samp("label")).first()
+    l1, l2 = learner.penalties_per_row(n_rows)
+    # Spark divides the label by its spread, which weakens the squared penalty by that factor.
+    total = l1 + l2 * (spread or 1.0)
+    fitted = LinearRegression(
+        solver="l-bfgs",
+        standardization=False,
+        regParam=total,
+        elasticNetParam=l1 / total if total else 0.0,
+        maxIter=learner.iterations,
+        tol=learner.tolerance,
+    ).fit(vectors)
+    log.info("the linear model took %d iterations", fitted.summary.totalIterations)
+    return LinearModel(fitted.coefficients.toArray().tolist(), fitted.intercept)
 
 
 def _centred(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,7 +1,7 @@
 """Saving and loading fitted objects, without pickle.
 
-``model.json`` holds all plain state. Tree ensembles are stored beside it in Spark ML's format and
-matrices as Parquet. Loading can only build the classes listed here.
+``model.json`` holds all plain state. Tree ensembles are stored beside it in Spark ML's format, and
+matrices and tables as Parquet. Loading can only build the classes listed here.
 """
 
 import hashlib
@@ -19,12 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.functions.matrices import to_lists, to_matrix
-from shelfprice.models import blocks
+from shelfprice.models import blocks, preparations
+from shelfprice.models.blending import Blend
 from shelfprice.models.fitting import Predictor
 from shelfprice.models.linear import LinearModel
 from shelfprice.models.packaged import PriceModel
 from shelfprice.models.stacking import Combiner, Stack
-from shelfprice.models.trees import TreeModel
+from shelfprice.models.trees import BoostedModel, ForestModel, Splittable
 from shelfprice.operators.scaling import Imputer, Scaler
 from shelfprice.operators.svd import TextProjection, fit_projection
 from shelfprice.operators.tfidf import TermRules, Vocabulary
@@ -43,18 +44,26 @@ _CLASSES = {
         blocks.MedianFilled,
         blocks.Numbers,
         blocks.Scaled,
+        blocks.ScaledSparse,
         blocks.Terms,
         blocks.Vector,
+        preparations.Attributes,
+        preparations.BasicVector,
+        preparations.MeasureVector,
+        preparations.Words,
+        Blend,
+        BoostedModel,
         Combiner,
+        ForestModel,
         Imputer,
         LinearModel,
         Predictor,
         PriceModel,
         Scaler,
+        Splittable,
         Stack,
         TermRules,
         TextProjection,
-        TreeModel,
         Vocabulary,
     )
 }
@@ -136,11 +145,16 @@ def _write_attachment(part: Any, place: Location) -> dict[str, Any]:
         table = pa.table({"row": np.arange(len(part)), "values": to_lists(part)})
         place.spark.createDataFrame(table).write.parquet(place.path)
         return {"kind": "matrix", "shape": part.shape}
+    if isinstance(part, DataFrame):
+        part.write.parquet(place.path)
+        return {"kind": "table"}
     part.save(place.path)
     return {"kind": type(part).__name__}
 
 
 def _read_attachment(description: dict[str, Any], place: Location) -> Any:
+    if description["kind"] == "table":
+        return place.spark.read.parquet(place.path)
     if description["kind"] != "matrix":
         return _ENSEMBLES[description["kind"]].load(place.path)
     height, width = description["shape"]

@@ -48,14 +48,18 @@ class Stack:
         ]
         return F.coalesce(*by_fold, F.lit(None).cast("double"))
 
-    def predict(self) -> Column:
-        """The mean of all combiners, which is itself linear; null if there are none."""
+    def mean_combiner(self) -> LinearModel | None:
+        """The mean of all combiners, which is itself linear."""
         if not self.combiners:
-            return F.lit(None).cast("double")
+            return None
         models = [combiner.model for combiner in self.combiners]
         weights = np.mean([model.weights for model in models], axis=0).tolist()
-        mean = LinearModel(weights, fmean(model.intercept for model in models))
-        return mean.predict(F.array(*self.selected))
+        return LinearModel(weights, fmean(model.intercept for model in models))
+
+    def predict(self) -> Column:
+        """The score of the mean combiner; null if there are no combiners."""
+        mean = self.mean_combiner()
+        return mean.predict(F.array(*self.selected)) if mean else F.lit(None).cast("double")
 
 
 def score_smape(score: Column) -> Column:

@@ -1,8 +1,9 @@
 """Boosted trees and random forests on Spark ML."""
 
-from dataclasses import dataclass
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     GBTRegressionModel,
     GBTRegressor,
@@ -10,9 +11,11 @@ from pyspark.ml.regression import (
     RandomForestRegressor,
 )
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfprice.models.examples import Examples
-from shelfprice.session import SEED
+from shelfprice.models.inputs import only_columns, to_vector
+from shelfprice.session import SEED, materialize
 
 # Spark grows trees level by level; this depth is the nearest to a budget of 31 leaves.
 DEPTH_FOR_31_LEAVES = 5
@@ -20,26 +23,85 @@ DEPTH_FOR_31_LEAVES = 5
 # Without a threshold, rounding noise would split rows that all have the same label.
 _LEAST_GAIN = 1e-12
 
+_PILOT_TREES = 5
+
 
 @dataclass(frozen=True)
-class TreeModel:
-    ensemble: GBTRegressionModel | RandomForestRegressionModel
+class Splittable:
+    """The ``columns``, out of ``width`` inputs, on which a tree could split at all.
+
+    Any split leaves the zeros on one side. So a feature that fewer rows have than a leaf must hold
+    cannot be chosen, and Spark, which works on dense rows, need not carry it along.
+    """
+
+    columns: Sequence[int]
+    width: int
+
+    @classmethod
+    def find(cls, examples: Examples, min_leaf: int) -> "Splittable":
+        uses = examples.rows.select(F.explode("inputs.columns")).groupBy("col").count()
+        columns = uses.where(F.col("count") >= min_leaf).toArrow()["col"].to_pylist()
+        return cls(sorted(columns) or [0], examples.width)
+
+    def with_features(self, rows: DataFrame, inputs: str = "inputs") -> DataFrame:
+        own = rows.withColumn("features", only_columns(F.col(inputs), self.columns, self.width))
+        return own.withColumn("features", to_vector("features", len(self.columns)))
+
+    def vectors(self, rows: DataFrame) -> DataFrame:
+        return self.with_features(rows).select("features", "label")
+
+    def stored_vectors(self, rows: DataFrame) -> DataFrame:
+        """The vectors without their lineage, which would else be shipped with every tree level."""
+        return materialize(self.vectors(rows))
+
+
+@dataclass(frozen=True)
+class BoostedModel:
+    splittable: Splittable
+    ensemble: GBTRegressionModel
+
+    @property
+    def rounds(self) -> int:
+        return self.ensemble.getNumTrees
 
     def score(self, rows: DataFrame, inputs: str, output: str) -> DataFrame:
-        scored = self.ensemble.transform(rows.withColumn("features", array_to_vector(inputs)))
+        scored = self.ensemble.transform(self.splittable.with_features(rows, inputs))
         return scored.drop("features").withColumnRenamed("prediction", output)
 
     def importances(self) -> list[float]:
         """Each feature's share of the error reduction of all splits; zeros without splits."""
-        return self.ensemble.featureImportances.toArray().tolist()
+        shares = self.ensemble.featureImportances.toArray().tolist()
+        by_column = dict(zip(self.splittable.columns, shares, strict=True))
+        return [by_column.get(column, 0.0) for column in range(self.splittable.width)]
+
+    def learning_curve(self, rows: DataFrame) -> list[float]:
+        """The root mean squared error on ``rows`` after each round, from one pass."""
+        errors = self.ensemble.evaluateEachIteration(self.splittable.vectors(rows), "squared")
+        return [math.sqrt(error) for error in errors]
+
+    def after(self, rounds: int) -> "BoostedModel":
+        """The model as it was after so many rounds. Only the JVM class has a constructor for it."""
+        whole = self.ensemble._java_obj
+        shortened = GBTRegressionModel._new_java_obj(
+            "org.apache.spark.ml.regression.GBTRegressionModel",
+            self.ensemble.uid,
+            whole.trees()[:rounds],
+            whole.treeWeights()[:rounds],
+            self.ensemble.numFeatures,
+        )
+        return replace(self, ensemble=GBTRegressionModel(shortened))
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Gradient boosting on squared error, starting from one tree at full weight.
+    """Gradient boosting on squared error, for at most ``trees`` rounds.
 
-    With ``patience`` and validation rows, boosting ends once that many trees in a row bring no new
-    lowest validation error, and the model is cut back to its best point.
+    Spark starts from one tree at full weight instead of the mean. Every later round removes
+    ``rate`` of the residual that its tree explains.
+
+    With ``stop_early`` and validation rows, boosting ends with the last round before their error
+    first rises. With ``patience`` it ends at the best round instead that so many later ones do not
+    beat. Spark can neither wait out a bad stretch nor resume, so that grows all ``trees`` once.
     """
 
     trees: int
@@ -49,74 +111,120 @@ class BoostedTrees:
     row_share: float = 0.8
     feature_share: float = 0.8
     bins: int = 32
+    stop_early: bool = False
     patience: int | None = None
     seed: int = SEED
 
-    def fit(self, examples: Examples) -> TreeModel:
-        if self.patience is None or examples.validation is None or examples.validation.isEmpty():
-            return TreeModel(self._grow(examples.vectors, self.trees))
-        ensemble, errors = self.grow_until_stale(examples)
-        return TreeModel(first_trees(ensemble, best_length(errors)))
-
-    def grow_until_stale(self, examples: Examples) -> tuple[GBTRegressionModel, list[float]]:
-        """The ensemble at the point where patience ran out, and its validation error per tree.
-
-        Spark can neither wait out a bad stretch nor add trees to a fitted model. Fitting is
-        repeatable, though, so a fit that proves too short is redone at three times the length.
-        """
-        length = min(self.trees, 3 * self.patience)
-        while True:
-            ensemble = self._grow(examples.vectors, length)
-            errors = learning_curve(ensemble, examples.validation)
-            stop = stopping_length(errors, self.patience)
-            if stop is not None:
-                return first_trees(ensemble, stop), errors[:stop]
-            if length == self.trees:
-                return ensemble, errors
-            length = min(self.trees, 3 * length)
-
-    def _grow(self, vectors: DataFrame, trees: int) -> GBTRegressionModel:
-        return GBTRegressor(
-            maxIter=trees,
-            stepSize=self.rate,
+    def fit(self, examples: Examples) -> BoostedModel:
+        if examples.validation is None or examples.validation.isEmpty():
+            return self._grow(examples)
+        if self.patience is None:
+            return self._grow(examples, watch=self.stop_early)
+        model, errors = self.grow_until_stale(examples)
+        return model.after(best_length(errors))
+
+    def grow_until_stale(self, examples: Examples) -> tuple[BoostedModel, list[float]]:
+        """The model at the round where patience ran out, and its validation error per round."""
+        model = self._grow(examples)
+        errors = model.learning_curve(examples.validation)
+        stop = stopping_length(errors, self.patience) or len(errors)
+        return model.after(stop), errors[:stop]
+
+    def _grow(self, examples: Examples, watch: bool = False) -> BoostedModel:
+        booster = GBTRegressor(
+            maxIter=self.trees,
+            # Spark steps along the gradient of the squared error, which is twice the residual.
+            stepSize=self.rate / 2,
             maxDepth=self.depth,
             maxBins=self.bins,
             minInstancesPerNode=self.min_leaf,
             minInfoGain=_LEAST_GAIN,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
+            validationTol=0.0,
             seed=self.seed,
-        ).fit(vectors)
+        )
+        splittable = Splittable.find(examples, self.min_leaf)
+        vectors = splittable.stored_vectors(examples.rows)
+        if watch:
+            watched = splittable.stored_vectors(examples.validation)
+            watched = watched.withColumn("watched", F.lit(True))
+            vectors = vectors.withColumn("watched", F.lit(False)).union(watched)
+            booster.setValidationIndicatorCol("watched")
+        return BoostedModel(splittable, booster.fit(vectors))
+
+
+@dataclass(frozen=True)
+class ForestModel:
+    """The mean over all trees of some independently grown forests."""
+
+    splittable: Splittable
+    forests: Sequence[RandomForestRegressionModel]
+
+    @property
+    def trees(self) -> int:
+        return sum(forest.getNumTrees for forest in self.forests)
+
+    def score(self, rows: DataFrame, inputs: str, output: str) -> DataFrame:
+        rows = self.splittable.with_features(rows, inputs).withColumn(output, F.lit(0.0))
+        for forest in self.forests:
+            share = F.col("prediction") * (forest.getNumTrees / self.trees)
+            rows = forest.transform(rows).withColumn(output, F.col(output) + share)
+            rows = rows.drop("prediction")
+        return rows.drop("features")
 
 
 @dataclass(frozen=True)
 class RandomForest:
+    """A forest of as many trees as it takes to converge, and at most ``trees``.
+
+    All that more trees do is to average away the variance between trees. Two small forests show how
+    large that is. The forest is then grown until what is left of it, which is all that an endless
+    forest could still gain, is ``tolerance`` of the label's variance. With 0, all trees are grown.
+    """
+
     trees: int
     depth: int = 15
     min_leaf: int = 2
-    # Leaves also hold at least this share of the rows, which bounds a tree's size on any data.
-    min_leaf_share: float = 0.004
     feature_share: float = 1 / 3
     bins: int = 32
+    tolerance: float = 0.01
+    histogram_mb: int = 128
     seed: int = SEED
 
-    def fit(self, examples: Examples) -> TreeModel:
-        forest = RandomForestRegressor(
-            numTrees=self.trees,
+    def fit(self, examples: Examples) -> ForestModel:
+        splittable = Splittable.find(examples, self.min_leaf)
+        vectors = splittable.stored_vectors(examples.rows)
+        if self.trees <= 2 * _PILOT_TREES or not self.tolerance:
+            return ForestModel(splittable, [self._grow(vectors, self.trees, 0)])
+        forests = [self._grow(vectors, _PILOT_TREES, number) for number in range(2)]
+        missing = self._trees_needed(vectors, *forests) - 2 * _PILOT_TREES
+        if missing > 0:
+            forests.append(self._grow(vectors, missing, 2))
+        return ForestModel(splittable, forests)
+
+    def _trees_needed(
+        self, vectors: DataFrame, one: RandomForestRegressionModel, two: RandomForestRegressionModel
+    ) -> int:
+        both = two.transform(one.transform(vectors).withColumnRenamed("prediction", "other"))
+        gap = F.col("prediction") - F.col("other")
+        between, spread = both.agg(F.avg(gap * gap) * _PILOT_TREES / 2, F.var_pop("label")).first()
+        return math.ceil(min(between / (self.tolerance * spread), self.trees)) if spread else 0
+
+    def _grow(self, vectors: DataFrame, trees: int, number: int) -> RandomForestRegressionModel:
+        return RandomForestRegressor(
+            numTrees=trees,
             maxDepth=self.depth,
             maxBins=self.bins,
             minInstancesPerNode=self.min_leaf,
-            minWeightFractionPerNode=self.min_leaf_share,
             minInfoGain=_LEAST_GAIN,
             featureSubsetStrategy=str(float(self.feature_share)),
-            seed=self.seed,
-        )
-        return TreeModel(forest.fit(examples.vectors))
-
-
-def learning_curve(ensemble: GBTRegressionModel, vectors: DataFrame) -> list[float]:
-    """The root mean squared error on ``vectors`` after each tree, from one pass."""
-    return [error**0.5 for error in ensemble.evaluateEachIteration(vectors, "squared")]
+            maxMemoryInMB=self.histogram_mb,
+            # Otherwise every pass sends the growing trees to all tasks.
+            cacheNodeIds=True,
+            # Spark adds the partition's number to the seed, so seeds have to lie far apart.
+            seed=self.seed + (number << 28),
+        ).fit(vectors)
 
 
 def best_length(errors: list[float]) -> int:
@@ -133,18 +241,3 @@ def stopping_length(errors: list[float], patience: int) -> int | None:
         if index - best == patience:
             return index + 1
     return None
-
-
-def first_trees(ensemble: GBTRegressionModel, count: int) -> GBTRegressionModel:
-    """The ensemble as it was after ``count`` trees. Only the JVM class has a constructor for it."""
-    if count == ensemble.getNumTrees:
-        return ensemble
-    whole = ensemble._java_obj
-    shortened = GBTRegressionModel._new_java_obj(
-        "org.apache.spark.ml.regression.GBTRegressionModel",
-        ensemble.uid,
-        whole.trees()[:count],
-        whole.treeWeights()[:count],
-        ensemble.numFeatures,
-    )
-    return GBTRegressionModel(shortened)

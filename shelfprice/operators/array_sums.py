@@ -7,9 +7,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfprice.session import task_slots
+from shelfprice.session import estimated_bytes, task_slots
 
 CHUNK_LENGTH = 1 << 17
+TASK_BYTES = 256 << 20
 
 _CHUNK_SCHEMA = "chunk int, numbers binary"
 
@@ -23,13 +24,19 @@ def sum_over_batches(
     """The sum of ``contribution(batch)``, an array of ``shape``, over all batches of ``rows``.
 
     Each task adds up its own batches. The task totals are cut into chunks and shuffled by chunk, so
-    the second level is parallel too and only the one finished array is collected.
+    the second level is parallel too and only the one finished array is collected. All sums are in
+    double precision; ``dtype`` is what they travel in. Small partitions are merged, since each
+    task sends a whole array, but not beyond ``TASK_BYTES``.
     """
 
     def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for part in map(contribution, batches):
-            total = part if total is None else np.add(total, part, out=total)
+            if total is None:
+                total = part
+            else:
+                total = total.astype(np.float64, copy=False)
+                total += part
         if total is not None:
             flat = total.ravel()
             for chunk, start in enumerate(range(0, flat.size, CHUNK_LENGTH)):
@@ -47,8 +54,9 @@ def sum_over_batches(
             yield _chunk_row(chunk, numbers, dtype)
 
     size, slots = math.prod(shape), task_slots(rows.sparkSession)
+    tasks = min(max(2 * slots, estimated_bytes(rows) // TASK_BYTES), 2**31 - 1)
     summed = (
-        rows.coalesce(2 * slots)
+        rows.coalesce(tasks)
         .mapInArrow(task_total, _CHUNK_SCHEMA)
         .repartition(min(slots, size // CHUNK_LENGTH + 1), "chunk")
         .mapInArrow(chunk_totals, _CHUNK_SCHEMA)

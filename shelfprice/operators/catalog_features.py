@@ -1,7 +1,7 @@
 """The three feature tables that are read from ``catalog_content``.
 
-Each function keeps the columns named in ``carry`` and puts its features after them. Apart from the
-dictionary category they are plain projections, so they also work on streams.
+Each function keeps the columns named in ``carry`` and puts its features after them. Unless the
+keyword dictionary is large they are plain projections, so they also work on streams.
 """
 
 from collections.abc import Sequence
@@ -63,6 +63,7 @@ def attribute_features(
     stated = products.select(
         *keys,
         *carry,
+        content,
         attributes.stated_value(content).alias("stated_value"),
         attributes.stated_unit(content).alias("stated_unit"),
         attributes.dimensions(content).alias("box"),
@@ -75,7 +76,8 @@ def attribute_features(
     filled = stated.select("*", "box.*").fillna(
         NOT_STATED, ["length", "width", "height", "weight_kg"]
     )
-    return with_category(filled, products, keys, keywords).select(*keys, *carry, *ATTRIBUTES)
+    others = [*carry, *(name for name in ATTRIBUTES if name != "category")]
+    return with_category(filled, keys, keywords, others).select(*keys, *carry, *ATTRIBUTES)
 
 
 def measure_features(products: DataFrame, carry: Sequence[str]) -> DataFrame:

@@ -26,6 +26,12 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return latest.select("sample_id", "latest.*")
 
 
+def winning_changes(feed: DataFrame) -> DataFrame:
+    """The latest applicable change of each product, with only what a catalog keeps of it."""
+    applicable = feed.where(is_applicable())
+    return latest_changes(applicable.select("sample_id", *RECORD_COLUMNS, *RECENCY))
+
+
 def unchanged_catalog(products: DataFrame) -> DataFrame:
     """A catalog in the form that ``apply_changes`` keeps, before any change."""
     return products.select(
@@ -37,15 +43,15 @@ def unchanged_catalog(products: DataFrame) -> DataFrame:
     )
 
 
-def apply_changes(catalog: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge ``changes`` into ``catalog``; ``status`` says kept, updated or inserted.
+def apply_changes(catalog: DataFrame, winners: DataFrame) -> DataFrame:
+    """Merge ``winning_changes`` into ``catalog``; ``status`` says kept, updated or inserted.
 
     Each row remembers the change it came from, and the status refers to the original catalog. So
     the feed may be applied in any order, in any number of parts and any number of times. A small
     feed is applied without shuffling the catalog's text.
     """
     fields = [*RECORD_COLUMNS, *RECENCY]
-    winners = materialize(latest_changes(changes.where(is_applicable())))
+    winners = materialize(winners)
     offers = winners.select("sample_id", F.struct(*fields).alias("offer"))
 
     offer, status = F.col("offer"), F.col("status")

@@ -56,32 +56,44 @@ def column_roles(rows: DataFrame, skip: Sequence[str]) -> DataFrame:
     return summary_rows(rows, described)
 
 
-def with_label_code(rows: DataFrame, column: str) -> DataFrame:
-    """Add ``<column>_code``: the level's place, from 0, among all levels in code point order.
+def label_codes(rows: DataFrame, column: str) -> DataFrame:
+    """Each level and its ``<column>_code``: its place, from 0, in code point order.
 
-    Null becomes "Unknown", which has a code even if no row needs it.
+    Null is "Unknown", which has a code even if no row needs it.
     """
-    filled = rows.fillna(UNKNOWN_LABEL, [column])
     unknown = rows.sparkSession.range(1, numPartitions=1).select(F.lit(UNKNOWN_LABEL))
-    levels = filled.select(column).union(unknown).distinct()
-    codes = sorted_position(levels, [column]).select(
-        column, F.col("position").alias(f"{column}_code")
-    )
-    return lookup(filled, materialize(codes), column)
+    levels = rows.select(column).dropna().union(unknown).distinct()
+    numbered = sorted_position(levels, [column])
+    return materialize(numbered.select(column, F.col("position").alias(f"{column}_code")))
 
 
-def with_one_hot_slots(rows: DataFrame, training: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``<column>_slot``, where the row's one-hot vector has a 1, and its length ``n_slots``.
+def with_label_code(rows: DataFrame, column: str) -> DataFrame:
+    """Add the ``label_codes`` of a column, in which null becomes "Unknown"."""
+    return lookup(rows.fillna(UNKNOWN_LABEL, [column]), label_codes(rows, column), column)
 
-    Slots follow the columns' order and, within each, code point order. A level that no training row
-    has gets a null slot, which stands for all zeros.
-    """
-    levels = training.select(F.posexplode(F.array(*map(level, columns))).alias("_place", "_level"))
-    slots = materialize(sorted_position(levels.distinct(), ["_place", "_level"]))
+
+def one_hot_slots(training: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A slot for every level, in the columns' order and, within each, in code point order."""
+    own_levels = F.array(*map(level, columns)).cast("array<string>")
+    levels = training.select(F.posexplode(own_levels).alias("_place", "_level"))
+    return materialize(sorted_position(levels.distinct(), ["_place", "_level"]).drop("group_size"))
+
+
+def with_slots(rows: DataFrame, slots: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``<column>_slot`` from ``one_hot_slots``; null for a level that has none."""
     for place, column in enumerate(columns):
         own = slots.where(F.col("_place") == place).select("_level", "position")
         rows = _attach(rows, column, own.withColumnRenamed("position", f"{column}_slot"))
-    return rows.withColumn("n_slots", F.lit(slots.count()).cast("long"))
+    return rows
+
+
+def with_one_hot_slots(rows: DataFrame, training: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``<column>_slot``, where the row's one-hot vector has a 1, and its length ``n_slots``.
+
+    A level that no training row has gets a null slot, which stands for all zeros.
+    """
+    slots = one_hot_slots(training, columns)
+    return with_slots(rows, slots, columns).withColumn("n_slots", F.lit(slots.count()).cast("long"))
 
 
 def with_frequencies(rows: DataFrame, training: DataFrame, columns: Sequence[str]) -> DataFrame:

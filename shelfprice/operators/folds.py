@@ -1,11 +1,13 @@
 """Quantile bins, cross-validation folds and holdouts that are the same on every run."""
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfprice.operators.quantiles import quantiles
+from shelfprice.functions.columns import constant_array
+from shelfprice.operators.quantiles import quantiles, vector_quantiles
 from shelfprice.operators.ranking import shuffled_position
 from shelfprice.session import SEED
 
@@ -19,7 +21,7 @@ def quantile_edges(rows: DataFrame, number: Column, bins: int) -> list[float]:
     return sorted(set(found.values)) if found.count else []
 
 
-def bin_of(number: Column, edges: list[float]) -> Column:
+def bin_of(number: Column, edges: Sequence[float]) -> Column:
     """The bin, from 0, that holds ``number``. Bins include their upper edge, so ties stay whole."""
     return sum(((number > edge).cast("int") for edge in edges[1:-1]), F.lit(0))
 
@@ -42,6 +44,23 @@ def with_folds(
     return numbered.select(*rows.columns, (F.col("position") % folds).cast("int").alias("fold"))
 
 
+def fold_of(
+    rows: DataFrame, key: str, folds: int = FOLDS, edges: Sequence[float] = (), seed: int = SEED
+) -> Column:
+    """A shuffled fold for rows that are too wide to be shuffled for it.
+
+    The fold says between which exact quantiles the hash of the row's key lies, and only key and
+    ``label`` are read to find those. Fold sizes differ by at most 1, within each bin of the label
+    if its ``edges`` are given; fold 0 is never among the smaller ones.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / 2**53
+    stratum, strata = bin_of(F.col("label"), edges), max(len(edges) - 1, 1)
+    draws = F.array(*(F.when(stratum == each, draw) for each in range(strata)))
+    found = vector_quantiles(rows, draws, strata, [step / folds for step in range(1, folds)])
+    cuts = constant_array([each.values for each in found], "array<double>")
+    return F.size(F.filter(cuts[stratum], lambda cut: draw > cut))
+
+
 def with_holdout(
     rows: DataFrame,
     key: str,

@@ -1,13 +1,14 @@
 """Matching a keyword dictionary against catalog texts, and choosing categories by it."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfprice.functions import patterns
-from shelfprice.functions.columns import record
+from shelfprice.functions.columns import constant_array, let, record
 from shelfprice.functions.patterns import WORD_CHARACTERS, WORD_END, WORD_START
 from shelfprice.functions.text import lowered
 from shelfprice.operators.joins import fits_broadcast, lookup
@@ -18,6 +19,9 @@ log = logging.getLogger(__name__)
 NO_CATEGORY = "Other"
 MOST_STOP_WORDS = 100_000
 
+# Up to this size a dictionary travels inside the expression that matches it.
+IN_ROW_KEYWORDS = 1000
+
 
 def stop_words(word_lists: DataFrame, language: str) -> list[str]:
     """The lower-cased stop words that the dictionary table lists for a language."""
@@ -48,18 +52,10 @@ def keyword_hits(
     phrases and keywords with punctuation need a second look at the text.
     """
     text, word, keyword = F.col("_text"), F.col("_word"), F.col("keyword")
-    by_first_word = keywords.withColumn(
-        "_word", patterns.extract(keyword, f"[{WORD_CHARACTERS}]+", 0)
-    )
+    by_first_word = _by_first_word(keywords)
     texts = products.select(*keys, *carry, lowered(F.col("catalog_content")).alias("_text"))
-    # The added space gives every text the empty word, under which keywords like "++" are filed.
-    pieces = F.split(F.concat(text, F.lit(" ")), f"[^{WORD_CHARACTERS}]+")
-    words = texts.withColumn("_word", F.explode(F.array_distinct(pieces)))
-
-    literally = F.regexp_replace(keyword, r"\p{Punct}", r"\\$0")
-    stands_alone = F.regexp_like(text, F.concat(F.lit(WORD_START), literally, F.lit(WORD_END)))
-    in_text = text.contains(keyword) & stands_alone
-    columns = [*keys, *carry, *keywords.columns]
+    words = texts.withColumn("_word", F.explode(F.array_distinct(_words(text))))
+    in_text, columns = _stands_in(text, keyword), [*keys, *carry, *keywords.columns]
     if fits_broadcast(by_first_word):
         candidates = words.join(F.broadcast(by_first_word), "_word")
         return candidates.where((keyword == word) | in_text).select(*columns)
@@ -71,18 +67,67 @@ def keyword_hits(
 
 
 def with_category(
-    rows: DataFrame, products: DataFrame, keys: Sequence[str], keywords: DataFrame
+    products: DataFrame, keys: Sequence[str], keywords: DataFrame, carry: Sequence[str] = ()
 ) -> DataFrame:
-    """Add to ``rows`` the ``category`` with the most keywords in the product's text, and ``score``.
+    """``keys``, ``carry``, the ``category`` with the most keywords in the text, and that ``score``.
 
-    Ties go to the better rank, then to the first name. Both inputs are unique in ``keys``; they are
-    separate so that the text itself is not shuffled.
+    Ties go to the better rank, then to the first name. A small dictionary is matched inside each
+    row, without a shuffle. A large one is joined, for which products must be unique in ``keys``.
     """
-    scores = keyword_hits(products, keys, keywords).groupBy(*keys, "category", "rank").count()
-    preference = record(deficit=-F.col("count"), rank=F.col("rank"), category=F.col("category"))
-    best = scores.groupBy(*keys).agg(F.min(preference).alias("_best"))
-    return rows.join(best, list(keys), "left").select(
-        *rows.columns,
+    entries = _by_first_word(keywords).take(IN_ROW_KEYWORDS + 1)
+    if len(entries) <= IN_ROW_KEYWORDS:
+        best = let(lowered(F.col("catalog_content")), lambda text: _best_in_row(text, entries))
+        rows = products.withColumn("_best", best)
+    else:
+        scores = keyword_hits(products, keys, keywords).groupBy(*keys, "category", "rank").count()
+        preference = _preference(F.col("count"), F.col("rank"), F.col("category"))
+        best = scores.groupBy(*keys).agg(F.min(preference).alias("_best"))
+        rows = products.join(best, list(keys), "left")
+    return rows.select(
+        *keys,
+        *carry,
         F.coalesce("_best.category", F.lit(NO_CATEGORY)).alias("category"),
         F.coalesce(-F.col("_best.deficit"), F.lit(0)).cast("int").alias("score"),
     )
+
+
+def _best_in_row(text: Column, entries: Sequence[Row]) -> Column:
+    filed = defaultdict(list)
+    for entry in entries:
+        filed[entry["_word"]].append(entry.asDict())
+    fields = "category string, keyword string, rank int, _word string"
+    by_word = constant_array([filed], f"map<string, array<struct<{fields}>>>")[0]
+    first_words = F.array_intersect(_words(text), constant_array(filed, "string"))
+    candidates = F.flatten(F.transform(first_words, lambda word: by_word[word]))
+
+    def is_hit(entry: Column) -> Column:
+        return (entry["keyword"] == entry["_word"]) | _stands_in(text, entry["keyword"])
+
+    def best(hits: Column) -> Column:
+        def preference(hit: Column) -> Column:
+            alike = F.filter(hits, lambda other: other["category"] == hit["category"])
+            return _preference(F.size(alike), hit["rank"], hit["category"])
+
+        return F.array_min(F.transform(hits, preference))
+
+    return let(F.filter(candidates, is_hit), best)
+
+
+def _preference(score: Column, rank: Column, category: Column) -> Column:
+    return record(deficit=-score, rank=rank, category=category)
+
+
+def _by_first_word(keywords: DataFrame) -> DataFrame:
+    first_word = patterns.extract(F.col("keyword"), f"[{WORD_CHARACTERS}]+", 0)
+    return keywords.withColumn("_word", first_word)
+
+
+def _words(text: Column) -> Column:
+    # The added space gives every text the empty word, under which keywords like "++" are filed.
+    return F.split(F.concat(text, F.lit(" ")), f"[^{WORD_CHARACTERS}]+")
+
+
+def _stands_in(text: Column, keyword: Column) -> Column:
+    literally = F.regexp_replace(keyword, r"\p{Punct}", r"\\$0")
+    stands_alone = F.regexp_like(text, F.concat(F.lit(WORD_START), literally, F.lit(WORD_END)))
+    return text.contains(keyword) & stands_alone

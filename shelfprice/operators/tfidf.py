@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfprice.functions.matrices import SparseRows, to_lists
+from shelfprice.functions.matrices import SparseRows
 from shelfprice.functions.ngrams import count_pairs, find_ngrams
 
 # The largest vocabulary that is collected and sent to every task.
@@ -77,14 +77,13 @@ class Vocabulary:
 
         return F.arrow_udf(vectors, "binary")(documents)
 
-    def dense_vectors(self, documents: Column, width: int, decimals: int) -> Column:
-        """Each document's rounded weights of the first ``width`` terms, as an array."""
+    def sparse_vectors(self, documents: Column) -> Column:
+        """The rising ``columns`` of each document's known terms, and their weights, ``values``."""
 
         def vectors(batch: pa.Array) -> pa.Array:
-            weights = np.concatenate([piece.dense(width) for piece in self.weigh(batch)])
-            return to_lists(weights.round(decimals, out=weights))
+            return pa.concat_arrays([piece.to_structs() for piece in self.weigh(batch)])
 
-        return F.arrow_udf(vectors, "array<double>")(documents)
+        return F.arrow_udf(vectors, "columns array<int>, values array<double>")(documents)
 
     def weights(self, rows: DataFrame, keys: Sequence[str], documents: Column) -> DataFrame:
         """One row of ``keys``, ``term`` and ``weight`` per document and known term in it."""
@@ -128,14 +127,12 @@ def term_statistics(
     return partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in measures))
 
 
-def vocabulary_table(
-    rows: DataFrame, documents: Column, rules: TermRules, label: Column | None = None
-) -> pa.Table:
+def vocabulary_table(rows: DataFrame, documents: Column, rules: TermRules) -> pa.Table:
     """The statistics and smoothed ``idf`` of at most ``max_terms`` terms, in code point order."""
     n_documents = rows.count()
     doc_freq = F.col("doc_freq")
     return (
-        term_statistics(rows, documents, rules.shortest, rules.longest, label)
+        term_statistics(rows, documents, rules.shortest, rules.longest)
         .where(doc_freq.between(rules.min_docs, most_documents(n_documents, rules.max_doc_share)))
         .withColumn("idf", F.log((1 + n_documents) / (1 + doc_freq)) + 1)
         .orderBy(F.desc("total_freq"), "term")

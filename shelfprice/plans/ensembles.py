@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfprice.functions.columns import array_mean
 from shelfprice.functions.prices import price_from_score, price_or_default, usable_score
 from shelfprice.models import stacking
+from shelfprice.models.blending import search_blends
 from shelfprice.models.fitting import mean_of
 from shelfprice.models.linear import Ridge, product_sums
 from shelfprice.models.persistence import publish_model
@@ -77,6 +78,25 @@ def holdout_stack_score(spark: SparkSession, data_dir: str, penalty: float = 1.0
     )
 
 
+def tune_blend_weights(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, steps: int = 20
+) -> DataFrame:
+    """Find and save the blend of the base models with the lowest SMAPE on the log scale.
+
+    Weights are multiples of 1 / ``steps``. ``single_loss`` is the loss of each model on its own.
+    """
+    scores = labelled(_complete_scores(spark, data_dir, spread=True))
+    search, rows = search_blends(scores, SCORE_COLUMNS, steps), []
+    if search is not None:
+        publish_model(search.best, job_folder(spark, output_dir))
+        rows = [
+            (name, weight, search.single_losses[name], search.loss, search.n_samples)
+            for name, weight in search.best.weights.items()
+        ]
+    schema = "model string, weight double, single_loss double, blend_loss double, n_samples long"
+    return small_table(spark, rows, schema)
+
+
 def stacked_submission(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -101,14 +121,14 @@ def fold_average_submission(
     return publish_submission(prices, job_folder(spark, output_dir)).drop("is_fallback")
 
 
-def _priced_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def _priced_scores(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     prices = priced(read_table(spark, data_dir, "catalog_train")).select("sample_id", "price")
-    return read_table(spark, data_dir, "oof_scores").join(prices, "sample_id")
+    return read_table(spark, data_dir, "oof_scores", spread).join(prices, "sample_id")
 
 
-def _complete_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def _complete_scores(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     usable = (usable_score(F.col(name)).isNotNull() for name in SCORE_COLUMNS)
-    return _priced_scores(spark, data_dir).where(reduce(and_, usable))
+    return _priced_scores(spark, data_dir, spread).where(reduce(and_, usable))
 
 
 def _test_averages(spark: SparkSession, data_dir: str) -> DataFrame:

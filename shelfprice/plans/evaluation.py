@@ -5,6 +5,7 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfprice.functions import metrics
 from shelfprice.functions.columns import is_finite
@@ -15,7 +16,7 @@ from shelfprice.operators.targets import priced
 from shelfprice.session import collect_small, materialize
 from shelfprice.sources.location import job_folder
 from shelfprice.sources.outputs import publish, write_csv
-from shelfprice.sources.tables import PRICES, read_file, read_table
+from shelfprice.sources.tables import PRICES, read_by_id, read_table
 
 log = logging.getLogger(__name__)
 
@@ -43,19 +44,21 @@ def evaluate_files(
     truth: str,
     output_dir: str | None = None,
     scale: str = "price",
+    id_column: str = "sample_id",
 ) -> DataFrame:
-    """Score one ``sample_id,price`` file, CSV or Parquet, against another with the true prices.
+    """Score one file of ``id_column`` and ``price``, CSV or Parquet, against the true prices.
 
     With the ``scale`` log1p, the predictions are estimates of ln(1 + price).
     """
     if scale not in ("price", "log1p"):
         raise ValueError(f"scale must be price or log1p, not {scale}")
-    predicted = read_file(spark, predictions, PRICES)
+    schema = PRICES if id_column == "sample_id" else StructType(PRICES.fields[1:])
+    predicted = read_by_id(spark, predictions, id_column, schema)
     if scale == "log1p":
         predicted = predicted.withColumn("price", F.expm1("price"))
     if "run_name" not in predicted.columns:
         predicted = predicted.withColumn("run_name", F.lit(str(predictions)))
-    return _evaluate(predicted, read_file(spark, truth, PRICES), output_dir)
+    return _evaluate(predicted, read_by_id(spark, truth, id_column, schema), output_dir)
 
 
 def evaluate_by_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +75,7 @@ def smape_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's SMAPE in each dictionary category of the test catalog."""
     test = read_table(spark, data_dir, "catalog_test", spread=True)
     dictionary = keywords.category_keywords(read_table(spark, data_dir, "word_lists"))
-    categories = keywords.with_category(test.select("sample_id"), test, ["sample_id"], dictionary)
+    categories = keywords.with_category(test, ["sample_id"], dictionary)
     return (
         lookup(_pairs(spark, data_dir), materialize(categories), "sample_id", "inner")
         .groupBy("run_name", "category")

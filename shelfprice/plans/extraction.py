@@ -148,9 +148,7 @@ def number_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each product the dictionary category whose keywords its text mentions most."""
     products = _products(spark, data_dir)
-    return keywords.with_category(
-        products.select("sample_id"), products, ["sample_id"], _keywords(spark, data_dir)
-    )
+    return keywords.with_category(products, ["sample_id"], _keywords(spark, data_dir))
 
 
 def keyword_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:

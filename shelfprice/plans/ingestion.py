@@ -11,8 +11,8 @@ from shelfprice.operators import changes
 from shelfprice.operators.embeddings import usable_embeddings
 from shelfprice.operators.summaries import summary_rows
 from shelfprice.sources import deliveries
-from shelfprice.sources.location import job_folder
-from shelfprice.sources.outputs import current_version, is_published, publish
+from shelfprice.sources.location import Location, job_folder
+from shelfprice.sources.outputs import publish, snapshot_and_changes
 from shelfprice.sources.tables import read_catalogs, read_optional_table, read_table, stack_catalogs
 
 log = logging.getLogger(__name__)
@@ -48,24 +48,38 @@ def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_catalogs(train.where(~unpriced), test).fillna("", ["catalog_content"])
 
 
-def upsert_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_catalog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, compact_after: int = 16
+) -> DataFrame:
     """Merge the change feed into the catalog, the newest change of a product winning.
 
-    The first run starts from ``catalog_train``, later ones from the table in ``output_dir``, which
-    stays readable until its successor is complete. Changes without id or time are quarantined.
+    The first run writes ``catalog_train`` with the feed applied, as a ``snapshot``. A later run
+    writes only the feed's winning ``changes``, so its cost follows the feed and not the catalog,
+    until ``compact_after`` of those are folded into a new snapshot. The earlier table stays
+    readable until a run is complete. Changes without id or time are quarantined.
     """
     folder = job_folder(spark, output_dir)
     feed = read_table(spark, data_dir, "catalog_updates")
-    if is_published(folder):
-        catalog = spark.read.parquet((current_version(folder) / "catalog").path)
-    else:
-        catalog = changes.unchanged_catalog(read_table(spark, data_dir, "catalog_train"))
-    merged = changes.apply_changes(catalog, feed)
-    merged = merged.withColumn("price", finite_or_null(F.col("price")))
+    price = finite_or_null(F.col("price"))
+    winners = changes.winning_changes(feed.withColumn("price", price))
+    snapshot, batches = snapshot_and_changes(folder)
     with publish(folder) as version:
-        merged.write.parquet((version / "catalog").path)
+        if snapshot is not None and len(batches) < compact_after:
+            winners.write.parquet((version / "changes").path)
+        else:
+            if snapshot is None:
+                catalog = changes.unchanged_catalog(read_table(spark, data_dir, "catalog_train"))
+            else:
+                catalog = _stored_catalog(folder)
+            merged = changes.apply_changes(catalog.withColumn("price", price), winners)
+            merged.write.parquet((version / "snapshot").path)
         feed.where(~changes.is_applicable()).write.parquet((version / "quarantine").path)
-    return spark.read.schema(merged.schema).parquet((version / "catalog").path).drop("changed_at")
+    return read_merged_catalog(spark, folder.path)
+
+
+def read_merged_catalog(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """The catalog that ``upsert_catalog`` keeps in a folder, with all changes so far."""
+    return _stored_catalog(job_folder(spark, catalog_dir)).drop("changed_at")
 
 
 def side_input_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +109,17 @@ def side_input_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_rows(products, [coverage("train"), coverage("test")])
 
 
+def _stored_catalog(folder: Location) -> DataFrame:
+    snapshot, batches = snapshot_and_changes(folder)
+    if snapshot is None:
+        raise FileNotFoundError(f"{folder} holds no catalog")
+    catalog = folder.spark.read.parquet(snapshot)
+    if not batches:
+        return catalog
+    winners = changes.winning_changes(folder.spark.read.parquet(*batches))
+    return changes.apply_changes(catalog, winners)
+
+
 def _delivered_files(spark: SparkSession, data_dir: str, csv_dir: str | None) -> DataFrame:
     if csv_dir is not None:
         return deliveries.read_delivery_folder(spark, csv_dir)

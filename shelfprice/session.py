@@ -75,6 +75,12 @@ def task_slots(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` comes from; huge if Spark does not know it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+
+
 def collect_small(rows: DataFrame, what: str, limit: int = 10_000) -> list[Row]:
     """Collect a table that is small by nature, such as one row per fold; fail if it is not."""
     found = rows.take(limit + 1)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from shelfprice.functions import patterns
 from shelfprice.sources.location import Location
 from shelfprice.sources.outputs import is_published, publish, published_versions
-from shelfprice.sources.tables import PRICED_PRODUCTS, empty_table
+from shelfprice.sources.tables import PRICED_PRODUCTS, empty_table, read_folder_files
 
 HEADER = ",".join(PRICED_PRODUCTS.names)
 RECORD_FAULTS = ("bad_shape", "bad_id", "bad_price")
@@ -33,11 +33,9 @@ _PARTS = {
 
 
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty ``*.csv`` files of a folder, one per row."""
-    files = spark.read.load(str(folder), "binaryFile", pathGlobFilter="*.csv")
-    # Spark gives the name percent-encoded, with any plus sign standing for itself.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return files.select(name.alias("file_name"), F.col("content").cast("string").alias("csv_text"))
+    """The files of a folder whose names end in ``.csv``, in any case, one per row."""
+    files = read_folder_files(spark, folder, "*.[cC][sS][vV]")
+    return files.select("file_name", F.col("content").cast("string").alias("csv_text"))
 
 
 def check_records(files: DataFrame) -> DataFrame:

@@ -49,12 +49,15 @@ class Location:
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
     def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def read_bytes(self) -> bytes:
         system, path = self._resolve()
         if not system.exists(path):
             raise FileNotFoundError(self.path)
         stream = system.open(path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

@@ -51,6 +51,16 @@ def current_version(folder: Location) -> Location:
     raise FileNotFoundError(f"nothing has been published in {folder}")
 
 
+def snapshot_and_changes(folder: Location) -> tuple[str | None, list[str]]:
+    """The paths of the newest ``snapshot``, if any, and of the ``changes`` published since."""
+    changes = []
+    for version in published_versions(folder):
+        if (version / "snapshot").exists():
+            return (version / "snapshot").path, changes
+        changes.append((version / "changes").path)
+    return None, changes
+
+
 def write_csv(rows: DataFrame, target: Location, partition_by: Sequence[str] = ()) -> None:
     """Write CSV with a header, doubled quotes and untrimmed text."""
     rows.write.partitionBy(*partition_by).csv(

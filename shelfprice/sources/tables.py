@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
@@ -25,6 +25,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from shelfprice.functions.columns import column_named
+from shelfprice.session import estimated_bytes
 from shelfprice.sources.location import Location
 
 log = logging.getLogger(__name__)
@@ -67,6 +69,15 @@ SCHEMAS = {
     "oof_scores": _SCORES,
     "test_scores": _SCORES,
     "image_files": _schema(sample_id=LongType(), file_name=StringType(), file_bytes=BinaryType()),
+    "image_hosts": _schema(
+        image_link=StringType(),
+        busy_requests=IntegerType(),
+        status_code=IntegerType(),
+        body=BinaryType(),
+    ),
+    "sentence_models": _schema(
+        model_name=StringType(), network=BinaryType(), tokenizer=BinaryType()
+    ),
     "text_embeddings": _schema(sample_id=LongType(), embedding=ArrayType(FloatType())),
     "listings": _schema(listing_id=LongType(), price=DoubleType()),
     "word_lists": _schema(
@@ -81,6 +92,13 @@ def find_table(spark: SparkSession, data_dir: str, name: str) -> Location | None
     return next((place for place in candidates if place.exists()), None)
 
 
+def required_table(spark: SparkSession, data_dir: str, name: str) -> Location:
+    place = find_table(spark, data_dir, name)
+    if place is None:
+        raise FileNotFoundError(f"table {name} is missing from {data_dir}")
+    return place
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read a named input table and check its columns.
 
@@ -94,20 +112,28 @@ def read_table_as(
     spark: SparkSession, data_dir: str, name: str, schema: StructType, spread: bool = False
 ) -> DataFrame:
     """Like ``read_table``, for a table of any name that has the columns of ``schema``."""
-    path = _required_table(spark, data_dir, name).path
-    rows, cores = read_file(spark, path, schema), spark.sparkContext.defaultParallelism
-    if spread and _leaves_cores_idle(rows, path, cores):
-        return rows.repartition(cores, schema.names[0])
-    return rows
+    return read_file(spark, required_table(spark, data_dir, name).path, schema, spread)
+
+
+def read_training_texts(spark: SparkSession, data_dir: str, text_column: str) -> DataFrame:
+    """The training catalog, whose ``text_column`` is read as ``catalog_content``."""
+    schema = _schema(sample_id=LongType(), **{text_column: StringType()}, price=DoubleType())
+    catalog = read_table_as(spark, data_dir, "catalog_train", schema, spread=True)
+    return catalog.select("sample_id", column_named(text_column).alias("catalog_content"), "price")
+
+
+def read_by_id(spark: SparkSession, path: str, id_column: str, schema: StructType) -> DataFrame:
+    """A file with the columns of ``schema``, whose ``id_column`` is also read as ``sample_id``."""
+    rows = read_file(spark, path, schema)
+    if id_column not in rows.columns:
+        raise ValueError(f"{path} lacks the column {id_column}")
+    return rows.withColumn("sample_id", column_named(id_column))
 
 
 def read_table_by(spark: SparkSession, data_dir: str, name: str, id_column: str) -> DataFrame:
     """Read a table whose products are identified by ``id_column``, of any type."""
-    place = _required_table(spark, data_dir, name)
-    rows = read_file(spark, place.path, StructType(SCHEMAS[name].fields[1:]))
-    if id_column not in rows.columns:
-        raise ValueError(f"{place} lacks the column {id_column}")
-    return rows
+    path = required_table(spark, data_dir, name).path
+    return read_by_id(spark, path, id_column, StructType(SCHEMAS[name].fields[1:]))
 
 
 def read_optional_table(
@@ -148,13 +174,34 @@ def unpriced_part(catalogs: DataFrame) -> DataFrame:
     return catalogs.where(F.col("dataset") == "test")
 
 
-def read_file(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_file(
+    spark: SparkSession, path: str, schema: StructType, spread: bool = False
+) -> DataFrame:
     """Read Parquet if ``path`` ends in ``.parquet``, else CSV, and enforce ``schema``."""
     path = str(path)
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"{path} does not exist")
     rows = spark.read.parquet(path) if _is_parquet(path) else _read_csv(spark, path, schema)
-    return conform(rows, schema, path)
+    rows, cores = conform(rows, schema, path), spark.sparkContext.defaultParallelism
+    if spread and _leaves_cores_idle(rows, path, cores):
+        return rows.repartition(cores, schema.names[0])
+    return rows
+
+
+def read_folder_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The ``file_name`` and ``content`` of each file of a folder that matches, even if empty."""
+
+    def name_of(address: str) -> Column:
+        # Spark gives the name percent-encoded, with any plus sign standing for itself.
+        name = F.substring_index(address, "/", -1)
+        return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+    files = spark.read.load(str(folder), "binaryFile", pathGlobFilter=pattern)
+    filled = files.select(name_of("_metadata.file_name"), "content")
+    # Spark lists empty files but gives no rows for them.
+    listed = small_table(spark, [(address,) for address in files.inputFiles()], "address string")
+    empty = listed.select(name_of("address")).join(filled, "file_name", "anti")
+    return filled.union(empty.withColumn("content", F.lit(b"")))
 
 
 def conform(rows: DataFrame, schema: StructType, source: str) -> DataFrame:
@@ -187,13 +234,6 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)))
 
 
-def _required_table(spark: SparkSession, data_dir: str, name: str) -> Location:
-    place = find_table(spark, data_dir, name)
-    if place is None:
-        raise FileNotFoundError(f"table {name} is missing from {data_dir}")
-    return place
-
-
 def _is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
@@ -202,8 +242,8 @@ def _leaves_cores_idle(scan: DataFrame, path: str, cores: int) -> bool:
     if not _is_parquet(path):
         # A CSV file with quoted line breaks cannot be split, however large it is.
         return scan.rdd.getNumPartitions() < cores
-    stored_bytes = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-    return stored_bytes < cores * SMALL_TABLE_BYTES_PER_CORE and len(scan.inputFiles()) < cores
+    is_small = estimated_bytes(scan) < cores * SMALL_TABLE_BYTES_PER_CORE
+    return is_small and len(scan.inputFiles()) < cores
 
 
 def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -39,11 +39,8 @@ def score_stream(
     if model.embedding_width is not None:
         raise ValueError("the feed has no vectors or pictures; use a model of the text alone")
     # Repeats are dropped after scoring, so that the shuffle carries prices and not texts.
-    predictions = (
-        model.predict(read_stream(spark, data_dir, "catalog_updates"))
-        .select("update_id", "sample_id", "predicted")
-        .dropDuplicates(["update_id"])
-    )
+    feed = read_stream(spark, data_dir, "catalog_updates")
+    predictions = model.predict(feed, ["update_id", "sample_id"]).dropDuplicates(["update_id"])
     target = (folder / "predictions").path
     run(predictions.writeStream.format("parquet").option("path", target), folder, interval)
     return spark.read.schema(predictions.schema).parquet(target)

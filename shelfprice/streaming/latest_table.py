@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from shelfprice.operators.changes import latest_changes
 from shelfprice.sources.location import Location
-from shelfprice.sources.outputs import publish, published_versions
+from shelfprice.sources.outputs import publish, snapshot_and_changes
 from shelfprice.sources.tables import empty_table
 
 
@@ -37,12 +37,8 @@ class LatestTable:
                 merged.write.parquet((version / "snapshot").path)
 
     def _live_parts(self) -> list[str]:
-        parts = []
-        for version in published_versions(self.folder):
-            if (version / "snapshot").exists():
-                return [*parts, (version / "snapshot").path]
-            parts.append((version / "changes").path)
-        return parts
+        snapshot, changes = snapshot_and_changes(self.folder)
+        return changes if snapshot is None else [*changes, snapshot]
 
     def _rows(self, parts: list[str]) -> DataFrame:
         if not parts:

@@ -60,6 +60,7 @@ def nothing_fits_broadcast(spark, monkeypatch):
     """Make every lookup take the way meant for large tables, with both hot and cold keys."""
     monkeypatch.setattr("shelfprice.operators.joins.BROADCAST_BYTES", -1)
     monkeypatch.setattr("shelfprice.operators.joins.HOT_KEYS", 3)
+    monkeypatch.setattr("shelfprice.operators.keywords.IN_ROW_KEYWORDS", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

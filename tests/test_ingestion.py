@@ -4,6 +4,7 @@ import csv
 import io
 import re
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
@@ -105,9 +106,19 @@ def test_a_folder_is_loaded_once_and_faults_are_quarantined(spark, tmp_path, mon
         ("faults.csv", "bad_id"): 4,
         ("faults.csv", "bad_price"): 3,
         ("other_header.csv", "bad_header"): 1,
+        ("empty.csv", "bad_header"): 1,
     }
 
 
+def test_a_folder_and_a_table_of_the_same_files_get_the_same_audit(spark, tmp_path):
+    files = FILES | {"B.CSV": HEADER, "empty + 100% é.Csv": ""}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content.encode())
+    data_dir = write_tables(tmp_path, catalog_csv=files.items())
+    from_folder = ingestion.audit_catalog_csv(spark, "", data_dir).toArrow()
+    assert_same_rows(from_folder, ingestion.audit_catalog_csv(spark, data_dir).toArrow())
+
+
 def test_a_rerun_does_not_read_the_files_that_are_loaded(spark, tmp_path):
     (tmp_path / "old.csv").write_text(HEADER)
     table = Location(spark, str(tmp_path / "_table"))
@@ -139,6 +150,21 @@ def test_upserting_in_parts_or_twice_gives_the_same_catalog(spark, tmp_path, odd
     assert quarantine.count() == sum(row[1] is None or row[5] is None for row in feed)
 
 
+def test_a_small_feed_does_not_rewrite_the_catalog_until_it_is_compacted(spark, tmp_path):
+    catalog, output = [(i, "old", None, 1.0) for i in range(50)], tmp_path / "out"
+    written = []
+    for day in range(1, 5):
+        moment = datetime(2025, 3, day)
+        feed = [(day, 48 + day % 3, "new", None, float(day), moment, moment)]
+        data_dir = write_tables(tmp_path / str(day), catalog_train=catalog, catalog_updates=feed)
+        merged = ingestion.upsert_catalog(spark, data_dir, str(output), compact_after=2)
+        (table,) = current(output).glob("[cs]*")
+        written.append((table.name, spark.read.parquet(str(table)).count()))
+    assert written == [("snapshot", 50), ("changes", 1), ("changes", 1), ("snapshot", 51)]
+    changed = merged.where("status != 'kept'").select("sample_id", "price", "status").collect()
+    assert sorted(changed) == [(48, 3, "updated"), (49, 4, "updated"), (50, 2, "inserted")]
+
+
 def test_a_failed_run_leaves_the_earlier_version_current(spark, tmp_path):
     folder = Location(spark, str(tmp_path))
     with outputs.publish(folder) as version:

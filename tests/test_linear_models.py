@@ -1,16 +1,19 @@
 """Linear models and stacking against closed forms in numpy."""
 
+import itertools
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from shelfprice.functions.prices import price_from_score
+from shelfprice.models.blending import Blend
 from shelfprice.models.linear import LinearModel
 from shelfprice.models.persistence import load_model
 from shelfprice.models.stacking import Stack
 from shelfprice.operators.embeddings import usable_embeddings
-from shelfprice.plans import ensembles, regressors
+from shelfprice.plans import ensembles, extraction, pictures, regressors
 from shelfprice.plans.listings import NUMBER_COLUMNS
 from shelfprice.sources.location import Location
 from shelfprice.sources.tables import SCORE_COLUMNS, read_table
@@ -150,3 +153,59 @@ def test_elastic_net_reaches_the_minimum(spark, data_dir, penalty):
             assert abs(pull) <= penalty / 2
         else:
             assert pull == pytest.approx(penalty / 2 * (np.sign(weight) + weight))
+
+
+def test_no_blend_on_the_grid_is_better(spark, tiny_dir, tmp_path):
+    found = ensembles.tune_blend_weights(spark, tiny_dir, str(tmp_path), steps=10).toPandas()
+    found = found.set_index("model").loc[list(SCORE_COLUMNS)]
+    rows = priced_only(read_pandas(tiny_dir, "catalog_train")).merge(
+        read_pandas(tiny_dir, "oof_scores")
+    )
+    scores = rows[list(SCORE_COLUMNS)].to_numpy()
+    usable = (np.isfinite(scores) & (scores < 100)).all(axis=1)
+    truth = np.log1p(np.maximum(rows.price[usable].to_numpy(), 0.01))
+
+    def loss(weights):
+        blended = np.maximum(scores[usable] @ weights, np.log(1.01))
+        return np.mean(200 * np.abs(blended - truth) / (blended + truth))
+
+    picks = itertools.combinations_with_replacement(range(5), 10)
+    lowest = min(loss(np.bincount(pick, minlength=5) / 10) for pick in picks)
+    assert set(found.n_samples) == {usable.sum()}
+    assert [*found.blend_loss, loss(found.weight.to_numpy())] == pytest.approx([lowest] * 6)
+    assert found.single_loss.tolist() == pytest.approx([*map(loss, np.eye(5))])
+    assert load_model(Location(spark, str(tmp_path)), Blend).weights == found.weight.to_dict()
+    empty = write_tables(tmp_path / "empty", catalog_train=[], oof_scores=[])
+    assert ensembles.tune_blend_weights(spark, empty).collect() == []
+
+
+def test_fusion_gain_equals_twenty_separate_fits(spark, tiny_dir):
+    catalog = priced_only(read_pandas(tiny_dir, "catalog_train")).set_index("sample_id")
+    vectors = usable_embeddings(read_table(spark, tiny_dir, "text_embeddings")).toPandas()
+    counts = pictures.image_color_histograms(spark, tiny_dir).toPandas().sort_values("channel")
+    shares = {
+        key: np.concatenate(own.bin_counts.tolist()) / own.n_pixels.iloc[0]
+        for key, own in counts.groupby("sample_id")
+    }
+    categories = extraction.assign_category(spark, tiny_dir).toPandas().set_index("sample_id")
+    blocks = {
+        "text": pd.DataFrame(vectors.embedding.tolist(), vectors.sample_id),
+        "category": pd.get_dummies(categories.category, dtype=float),
+        "image": pd.DataFrame(shares).T,
+    }
+    blocks["fused"] = pd.concat(blocks.values(), axis=1)
+
+    def cross_validated(block):
+        inputs = np.insert(block.reindex(catalog.index).fillna(0).to_numpy(float), 0, 1, axis=1)
+        label, scores = np.log1p(catalog.price.to_numpy()), np.zeros(len(catalog))
+        penalty = np.diag([0] + [1] * block.shape[1])
+        for own in (catalog.index % 5 == fold for fold in range(5)):
+            x, y = inputs[~own], label[~own]
+            scores[own] = inputs[own] @ np.linalg.solve(x.T @ x + penalty, x.T @ y)
+        return smape(np.expm1(scores), catalog.price)
+
+    errors = {name: cross_validated(block) for name, block in blocks.items()}
+    assert {row.block: row[1:] for row in regressors.fusion_gain(spark, tiny_dir).collect()} == {
+        name: pytest.approx((len(catalog), error, 100 * (error - errors["fused"]) / error))
+        for name, error in errors.items()
+    }

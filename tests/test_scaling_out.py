@@ -10,6 +10,7 @@ from shelfprice.operators.array_sums import CHUNK_LENGTH, sum_over_batches
 from shelfprice.operators.joins import fits_broadcast, lookup
 from shelfprice.plans import evaluation, extraction, listings, prices, text_vectors
 from shelfprice.session import collect_small, shared_folder
+from shelfprice.sources.location import Location
 from shelfprice.sources.task_files import open_folder
 from tests.support import assert_same_rows
 
@@ -40,6 +41,11 @@ def test_text_features_need_neither_shuffle_nor_python(plan_of, job):
     assert "ReadSchema: struct<sample_id:bigint,catalog_content:string>" in plan
 
 
+def test_a_small_dictionary_is_matched_in_one_scan(plan_of):
+    plan = plan_of(extraction.assign_category)
+    assert plan.count("ReadSchema") == 1 and "Exchange" not in plan and "Python" not in plan
+
+
 def test_a_fitted_vocabulary_is_applied_without_a_shuffle(plan_of):
     assert "Exchange" not in plan_of(text_vectors.word_tfidf)
 
@@ -53,7 +59,11 @@ def test_ranking_never_gathers_the_rows(plan_of, job):
     assert "LessThan(price,Infinity)" in plan
 
 
-def test_a_hot_key_does_not_pile_up_in_one_task(spark, as_if_large, nothing_fits_broadcast):
+def test_a_hot_key_does_not_pile_up_in_one_task(
+    spark, as_if_large, nothing_fits_broadcast, monkeypatch
+):
+    # Room for the entries of the hot keys, but not for the table.
+    monkeypatch.setattr("shelfprice.operators.joins.BROADCAST_BYTES", 1000)
     key = F.expr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id END")
     rows = spark.range(12_000, numPartitions=4).withColumn("key", key)
     table = spark.range(6000).selectExpr("id AS key", "-id AS value")
@@ -65,6 +75,17 @@ def test_a_hot_key_does_not_pile_up_in_one_task(spark, as_if_large, nothing_fits
     assert [size for *_, size in busy.groupBy("key", "task").count().collect()] == [1000] * 8
 
 
+def test_a_hot_key_is_salted_if_even_its_entries_are_too_large(
+    spark, as_if_large, nothing_fits_broadcast, monkeypatch
+):
+    monkeypatch.setattr("shelfprice.operators.joins.task_slots", lambda spark: 64)
+    rows = spark.range(9000).selectExpr("id", "if(id % 3 = 0, 7, id) AS key", "map(1, 2) AS salt")
+    joined = lookup(rows, spark.range(6000).selectExpr("id AS key", "-id AS value"), "key")
+    assert joined.count() == joined.where("value <=> if(key < 6000, -key, NULL)").count() == 9000
+    busy = joined.withColumn("task", F.spark_partition_id()).where("key = 7")
+    assert max(size for _, size in busy.groupBy("task").count().collect()) < 1500
+
+
 @pytest.mark.parametrize(
     "job", [listings.label_encode_brand, prices.stratified_folds, extraction.brand_price_summary]
 )
@@ -102,6 +123,9 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_tasks_understand_the_addresses_that_spark_gives(tmp_path):
-    open_folder(f"file:{tmp_path}/new").write("a.gz", b"plain")
-    assert (tmp_path / "new" / "a.gz").read_bytes() == b"plain"
+def test_a_path_means_the_same_place_in_tasks(spark, tmp_path):
+    path = f"{tmp_path}/50% #new?"
+    open_folder(Location(spark, path).address()).write("a.gz", b"plain")
+    assert (Location(spark, path) / "a.gz").read_bytes() == b"plain"
+    with pytest.raises(ValueError, match="no scheme"):
+        open_folder(path)

@@ -43,6 +43,15 @@ def test_small_inputs_get_fewer_folds(n_rows, expected):
     assert folds.folds_for(n_rows) == expected
 
 
+@pytest.mark.parametrize("n_rows", [3, 500, 1234])
+def test_folds_by_expression_are_balanced_in_each_bin(spark, n_rows):
+    rows = spark.range(n_rows).selectExpr("id", "double(id % 3) AS label")
+    found = rows.withColumn("fold", folds.fold_of(rows, "id", edges=[0, 0.5, 2])).toPandas()
+    sizes = pd.crosstab(found.label > 0, found.fold).reindex(columns=range(5), fill_value=0)
+    assert sizes.sum(axis=1).sum() == n_rows and (sizes.max(axis=1) - sizes.min(axis=1) <= 1).all()
+    assert (sizes[0] == -(-sizes.sum(axis=1) // 5)).all()
+
+
 def test_shuffle_depends_on_the_seed_but_not_on_layout_or_cluster(spark, monkeypatch):
     def positions(rows, seed=42):
         return dict(shuffled_position(rows, "id", seed=seed).select("id", "position").collect())

@@ -50,7 +50,9 @@ def test_results_do_not_depend_on_arrival(spark, odd_dir, tmp_path, job, table):
 def test_each_message_is_priced_once_and_as_in_a_batch(spark, odd_dir, tmp_path):
     streamed = run_in_parts(spark, jobs.score_stream, "catalog_updates", tmp_path)
     model = load_model(Location(spark, str(tmp_path / "out" / "model")), PriceModel)
-    batch = model.predict(read_table(spark, odd_dir, "catalog_updates").distinct())
+    batch = model.predict(
+        read_table(spark, odd_dir, "catalog_updates").distinct(), ["update_id", "sample_id"]
+    )
     assert_same_rows(streamed, batch.select(*streamed.column_names).toArrow())
 
 
