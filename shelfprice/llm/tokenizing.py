@@ -1,8 +1,8 @@
 """Turning texts into token ids with a ready-made tokenizer."""
 
-import itertools
 import os
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -14,19 +14,30 @@ from shelfprice.llm.arrays import pack_runs, run_bounds, run_ranges, run_sums, u
 # An encoder forgets its words when it has more than this many. That costs time, never ids.
 REMEMBERED_WORDS = 1 << 20
 
-_WORDS_PER_CALL = 4096
+# The Latin and Cyrillic letters, but for the dotted capital I, whose lower case ends in a mark.
+_CHARACTERS = map(chr, [*range(0x41, 0x180), *range(0x400, 0x460)])
+_LETTERS = "".join(character for character in _CHARACTERS if character.lower().isalpha())
+
+_LETTER, _SIGN, _GAP = 1, 2, 3
+_KINDS = np.zeros(0x800, np.uint8)
+_KINDS[ord("!") : ord("~") + 1] = _SIGN
+_KINDS[[*map(ord, _LETTERS)]] = _LETTER
+_KINDS[[*map(ord, " \t\r\n")]] = _GAP
 
 # Made-up text with the spacing and punctuation on which encoding word by word could go wrong.
-_PROBE = "It's  a test,of 12.5 words. \n\n Don't\tstop ,  Éa ΟΔΟΣ. é ́x  y 字 z... "
+_PROBE = "It's  a test,of 12.5 words. \n\n Don't\tstop ,  Éa ΟΔΟΣ. é ́x  y 字 z...\nEnd#1 "
 
 
 class TextEncoder:
     """Gives the ids that the tokenizer gives, but runs it only once per distinct word.
 
-    Texts are cut where a pre-tokenizer ends a token anyway: at a space after a visible ASCII
-    character, and at a comma or full stop after an ASCII letter. A tokenizer that encodes a probe
-    text differently when it is cut like this gets whole texts instead. The spelling of a special
-    token inside a text is ordinary text.
+    Texts are cut where a pre-tokenizer ends a token anyway: after a word's letters, before white
+    space, and between a lone line feed and a letter. Normalising and splitting cost far more than
+    the tokenizer's model does, and all they do to a word of plain letters is to respell each
+    letter; so such a word is respelled from a table and goes straight to the model.
+
+    A tokenizer that encodes a probe text differently in this way gets whole texts instead. The
+    spelling of a special token inside a text is ordinary text.
     """
 
     def __init__(self, definition: str):
@@ -35,24 +46,29 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model, self._spellings = self._tokenizer.model, _spellings(self._tokenizer)
+        letters = "".join(map(chr, self._spellings)).strip()
+        self._is_plain = re.compile(f" ?[{letters}]+" if letters else "(?!)").fullmatch
         self._forget()
-        probe = pa.array([_PROBE])
-        self.by_word = np.array_equal(self._encode_words(probe)[0], self._encode_whole(probe)[0])
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = " ".join([_PROBE, _LETTERS, letters, *letters, *added])
+        self.by_word = self._encode_words(pa.array([probe]))[0].tolist() == self._text_ids(probe)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and how many each text has."""
-        ids, lengths = self._encode_words(texts) if self.by_word else self._encode_whole(texts)
+        if self.by_word:
+            ids, lengths = self._encode_words(texts)
+        else:
+            ids, lengths = _end_to_end(map(self._text_ids, texts.to_pylist()))
         return np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
 
-    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [np.zeros(0, "<u4")], []
-        for start in range(0, len(texts), _WORDS_PER_CALL):
-            some = texts[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            found = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            lists = [encoding.ids for encoding in found]
-            ids.append(np.fromiter(itertools.chain.from_iterable(lists), "<u4"))
-            lengths += map(len, lists)
-        return np.concatenate(ids), np.array(lengths, np.int64)
+    def _text_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _word_ids(self, word: str) -> list[int]:
+        if self._is_plain(word):
+            return [token.id for token in self._model.tokenize(word.translate(self._spellings))]
+        return self._text_ids(word)
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self._words) > REMEMBERED_WORDS:
@@ -61,7 +77,8 @@ class TextEncoder:
         known = len(self._words)
         # The known words come first and so keep their codes.
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_ids, new_lengths = self._encode_whole(coded.dictionary[known:].cast(pa.string()))
+        new_words = coded.dictionary[known:].cast(pa.string()).to_numpy(zero_copy_only=False)
+        new_ids, new_lengths = _end_to_end(map(self._word_ids, new_words))
         self._words = coded.dictionary
         self._ids = np.concatenate([self._ids, new_ids])
         self._lengths = np.concatenate([self._lengths, new_lengths])
@@ -83,15 +100,44 @@ def shared_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], Tex
     return lambda: TextEncoder(definition.value)
 
 
+def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the model gets to see a leading space, and each letter that does not split a word."""
+
+    def pieces(text: str) -> list[str]:
+        if tokenizer.normalizer is not None:
+            text = tokenizer.normalizer.normalize_str(text)
+        if tokenizer.pre_tokenizer is None:
+            return [text]
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    spellings = {}
+    for letter in _LETTERS:
+        if inside := re.fullmatch("a(.*)a", "\n".join(pieces(f"a{letter}a"))):
+            spellings[ord(letter)] = inside[1]
+    return spellings | {ord(" "): "".join(pieces(" a")).removesuffix("a")}
+
+
+def _end_to_end(id_lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    ids, lengths = [], []
+    for own in id_lists:
+        ids += own
+        lengths.append(len(own))
+    return np.array(ids, "<u4"), np.array(lengths, np.int64)
+
+
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, sizes = unpack_runs(texts, np.uint8)
-    before, here = data[:-1], data[1:]
-    after_visible = before - ord("!") <= ord("~") - ord("!")
-    after_letter = (before | 0x20) - ord("a") <= ord("z") - ord("a")
-    is_stop = (here == ord(",")) | (here == ord("."))
+    # A code point up to U+07FF is classed at both of its bytes; a higher one is left unclassed.
+    kinds = _KINDS[np.minimum(data, 0x80)]
+    leads = np.flatnonzero(data[:-1] >> 5 == 0b110)
+    wide = _KINDS[(data[leads] & 0x1F).astype(int) << 6 | data[leads + 1] & 0x3F]
+    kinds[leads], kinds[leads + 1] = wide, wide
+
+    is_letter, is_gap = kinds == _LETTER, kinds == _GAP
     bounds = run_bounds(sizes)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1 : len(data)] = after_visible & (here == ord(" ")) | after_letter & is_stop
+    is_cut = np.zeros(len(data) + 2, bool)
+    is_cut[1:-2] = is_letter[:-1] & (kinds[1:] >= _SIGN) | (kinds[:-1] == _SIGN) & is_gap[1:]
+    is_cut[1:-2] |= is_cut[:-3] & (data[:-1] == ord("\n")) & is_letter[1:]
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return pack_runs(data, np.diff(cuts)), np.diff(np.searchsorted(cuts, bounds))
