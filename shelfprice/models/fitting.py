@@ -68,23 +68,22 @@ class Recipe:
         at_once = 2 if training_tasks(n_rows) >= task_slots(spark) else CONCURRENT_JOBS
 
         def fit(fold: int | None) -> Predictor:
-            training = shared if fold is None else shared.where(F.col("fold") != fold)
-            features = self.features.fit(training)
-
-            def inputs_of(part: DataFrame) -> DataFrame:
-                return features.add(part, "inputs").select("inputs", "label")
-
-            checks = None if fold is None else inputs_of(shared.where(F.col("fold") == fold))
-            with cached(inputs_of(training)) as own:
-                if not features.width or own.isEmpty():
-                    raise ValueError(f"cannot train on {n_rows} rows of {features.width} features")
-                examples = Examples(features.width, own, checks)
-                models = concurrently(
-                    spark,
-                    lambda learner: learner.fit(examples),
-                    self.learners.values(),
-                    max(at_once // len(left_out), 1),
-                )
+            is_left_out = F.lit(False) if fold is None else F.col("fold") == fold
+            features = self.features.fit(shared.where(~is_left_out))
+            inputs = features.add(shared, "inputs")
+            inputs = inputs.select("inputs", "label", is_left_out.alias("left_out"))
+            # Features that learn nothing come straight from the rows that all folds share.
+            inputs = inputs if features is self.features else materialize(inputs)
+            training, checks = inputs.where("NOT left_out"), inputs.where("left_out")
+            if not features.width or training.isEmpty():
+                raise ValueError(f"cannot train on {n_rows} rows of {features.width} features")
+            examples = Examples(features.width, training, None if fold is None else checks)
+            models = concurrently(
+                spark,
+                lambda learner: learner.fit(examples),
+                self.learners.values(),
+                max(at_once // len(left_out), 1),
+            )
             return Predictor(features, dict(zip(self.learners, models, strict=True)))
 
         with laid_out(rows, self.key, n_rows) as shared:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
 from shelfprice.functions.columns import constant_array, record
-from shelfprice.operators.joins import lookup
+from shelfprice.operators.joins import fits_broadcast, lookup
 from shelfprice.operators.ranking import sorted_position
 from shelfprice.operators.summaries import summary_rows
 from shelfprice.session import materialize
@@ -81,9 +81,15 @@ def one_hot_slots(training: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def with_slots(rows: DataFrame, slots: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_slot`` from ``one_hot_slots``; null for a level that has none."""
+    is_small = fits_broadcast(slots)
     for place, column in enumerate(columns):
         own = slots.where(F.col("_place") == place).select("_level", "position")
-        rows = _attach(rows, column, own.withColumnRenamed("position", f"{column}_slot"))
+        own = own.withColumnRenamed("position", f"{column}_slot")
+        if is_small:
+            rows = rows.join(F.broadcast(own), level(column) == F.col("_level"), "left")
+            rows = rows.drop("_level")
+        else:
+            rows = _attach(rows, column, own)
     return rows
 
 
