@@ -16,9 +16,15 @@ from shelfprice.llm.packing import place_pieces, token_pieces
 from shelfprice.llm.staging import stage
 from shelfprice.sources.location import job_folder
 
+# Spark sizes Arrow batches for narrow rows. Batches of whole documents would leave executors with
+# hundreds of megabytes of buffers outside their heap, so the stages that use Python set this limit.
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4_000_000
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that the documents are labelled with; drop those clearly in none."""
+    spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
     return keep_identified(docs, fit_language_model(docs))
 
 
@@ -32,16 +38,19 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of exact and near copies."""
+    spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
     return drop_near_duplicates(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat documents until the sources have their shares. Repeats keep their id."""
+    spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
     return mixed_documents(docs, SOURCE_WEIGHTS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize, and give every piece, with its ids, a place in a sequence."""
+    spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
     pieces = token_pieces(docs, tokenizer_path("byte_bpe_50k.json"), 0, SEQUENCE_TOKENS)
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
 
@@ -60,8 +69,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     Each stage is written as a Parquet table under its name, and the next one reads that table.
     """
-    folder = job_folder(spark, output_dir)
+    folder, limit_before = job_folder(spark, output_dir), spark.conf.get(BATCH_LIMIT)
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir), folder / name)
+    try:
+        for name, function in STAGES:
+            docs = stage(function(spark, docs, sf_dir), folder / name)
+    finally:
+        spark.conf.set(BATCH_LIMIT, limit_before)
     return docs

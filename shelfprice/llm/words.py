@@ -34,10 +34,16 @@ def id_and_text(documents: DataFrame) -> DataFrame:
 
 
 def slices(cells: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a text or binary column into stretches of about ``limit`` bytes."""
+    """Cut a text or binary column into stretches of about ``limit`` bytes.
+
+    Afterwards the memory that the work on them has freed goes back to the system. Python workers
+    outlive their tasks, and would else each hold on to the most that any task has needed.
+    """
     starts = run_bounds(pc.binary_length(cells).to_numpy())[:-1]
     firsts = np.flatnonzero(np.diff(starts // limit, prepend=-1)).tolist()
-    return map(slice, firsts, [*firsts[1:], len(cells)])
+    yield from map(slice, firsts, [*firsts[1:], len(cells)])
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def sliced_batches(
