@@ -3,11 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfprice.functions.columns import let
 from shelfprice.operators.joins import lookup, unused_name
 from shelfprice.session import materialize
 
 _PADDING = " \t\r\f\v"
 
+# Up to this length, scanning a site's list of lines is faster than a binary search.
+SCANNED_LINES = 128
+
 _HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
 _HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script>|\z)|<style\b.*?(?:</style>|\z)"
 # The HTML elements that begin or end a line.
@@ -45,7 +49,7 @@ def strip_boilerplate(
 
     Only line hashes are shuffled, already counted per task, so neither a huge site nor a line on
     every page gathers in one place. A site has at most its mean lines per page over ``max_share``
-    such lines, however many pages it has; they are looked up as one array.
+    such lines, however many pages it has; they are searched as one sorted array.
 
     Rows with a null site form one site. A null text stays null, has no lines, and counts as a page.
     A line counts once per page, and repeated rows are pages of their own. A share of exactly
@@ -69,11 +73,11 @@ def strip_boilerplate(
         lookup(materialize(frequent), materialize(totals), key)
         .where(F.col("with_line") / F.col("in_all") > max_share)
         .groupBy(key)
-        .agg(F.collect_list("line").alias(banned))
+        .agg(F.sort_array(F.collect_list("line")).alias(banned))
     )
 
     def stays(line: Column) -> Column:
-        return F.col(banned).isNull() | ~F.array_contains(banned, _line_hash(line))
+        return F.col(banned).isNull() | ~_sorted_contains(F.col(banned), _line_hash(line))
 
     cleaned = lookup(keyed, materialize(boilerplate), key).withColumn(kept, F.filter(lines, stays))
     changes = {"text": F.array_join(kept, "\n")}
@@ -85,3 +89,17 @@ def strip_boilerplate(
 
 def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(_PADDING)))
+
+
+def _sorted_contains(ascending: Column, value: Column) -> Column:
+    """Membership in logarithmic time. A few copies of a long page make all its lines frequent."""
+    steps = F.lit([1 << bit for bit in reversed(range(31))])
+
+    def search(wanted: Column) -> Column:
+        def advance(place: Column, step: Column) -> Column:
+            return F.when(F.get(ascending, place + step) <= wanted, place + step).otherwise(place)
+
+        return F.get(ascending, F.aggregate(steps, F.lit(0), advance)) == wanted
+
+    is_short = F.size(ascending) <= SCANNED_LINES
+    return F.when(is_short, F.array_contains(ascending, value)).otherwise(let(value, search))

@@ -1,3 +1,4 @@
+import time
 from collections import Counter
 
 import pytest
@@ -49,6 +50,22 @@ def test_odd_texts_and_repeated_rows(spark):
     assert strip(spark, []) == []
 
 
+def test_searching_finds_every_frequent_line_and_no_other(spark, monkeypatch):
+    monkeypatch.setattr("shelfprice.llm.boilerplate.SCANNED_LINES", 0)
+    sizes = [1, 2, 3, 7, 8, 9, 64]
+    own = ["\n".join(f"line {n} of page {page}" for n in range(40)) for page in range(5)]
+    rows = [(str(n), "\n".join([*map(str, range(n)), text])) for n in sizes for text in own]
+    assert [row.text for row in strip(spark, rows)] == own * len(sizes)
+
+
+def test_copies_of_a_very_long_page_do_not_stall_a_task(spark):
+    shared = "\n".join(map(str, range(100_000)))
+    started = time.monotonic()
+    found = strip(spark, [("a", f"{shared}\npage {n}") for n in range(5)])
+    assert [row.text for row in found] == [f"page {n}" for n in range(5)]
+    assert time.monotonic() - started < 60
+
+
 def test_hosts_and_lines_of_pages(spark):
     html = '<script>a="</p>"</script><h1>Big</h1><!-- <p>no --><P class=x>a <b>bold</b> one<br>two'
     urls = ["HTTPS://me@Shop.Example.com:8080/a?b", "http://[::1]#x", "/relative", None]
