@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfprice.functions.columns import array_sum
 from shelfprice.llm.arrays import pack_runs, run_bounds, run_owners, run_sums, unpack_runs
 from shelfprice.llm.words import (
     SLICE_BYTES,
@@ -110,9 +111,15 @@ def identify_languages(
 def keep_identified(
     documents: DataFrame, model: LanguageModel, min_score: float = 0.5, penalty: float = 10.0
 ) -> DataFrame:
-    """The rows, unchanged, that ``identify_languages`` determines with ``min_score`` or more."""
+    """The rows, unchanged, that ``identify_languages`` determines with ``min_score`` or more.
+
+    The shares of a text's further languages are added to its score. So a text stays however many
+    learned languages it mixes, and goes if most of it is in none, or it is null or has no letter.
+    """
     guess = _guess(documents.sparkSession, model, penalty)
-    return documents.where((guess["lang_pred"] != UNDETERMINED) & (guess["score"] >= min_score))
+    further = array_sum(F.slice(guess["proportions"], 2, len(model.languages)))
+    is_known = guess["score"] + further >= min_score
+    return documents.where((guess["lang_pred"] != UNDETERMINED) & is_known)
 
 
 def select_mixture(likelihoods: np.ndarray, per_text: np.ndarray, penalty: float) -> np.ndarray:

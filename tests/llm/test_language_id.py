@@ -82,6 +82,14 @@ def test_filter_keeps_rows_as_they_are(spark, model):
     assert keep_identified(documents, model).collect() == documents.where("doc_id = 1").collect()
 
 
+def test_filter_keeps_a_mixture_of_learned_languages_and_judges_each_text_once(spark, model):
+    trilingual = "\n".join(speak(lang, 100) for lang in SYLLABLES)
+    mostly_unknown = f"{speak('aa', 40)} {speak('bb', 40)} {'жук ищет щавель ' * 60}"
+    kept = keep_identified(documents_of(spark, [trilingual, mostly_unknown]), model)
+    assert kept._jdf.queryExecution().sparkPlan().toString().count("guess(") == 1
+    assert [row.text for row in kept.collect()] == [trilingual]
+
+
 def test_nothing_to_learn_from_or_to_predict(spark, model):
     assert identify(spark, model, []) == []
     blank = fit_language_model(documents_of(spark, []))
