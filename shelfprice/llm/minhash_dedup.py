@@ -69,7 +69,7 @@ def near_duplicate_classes(
         def links(groups: DataFrame) -> DataFrame:
             return _verified_links(materialize(groups), candidates, threshold, shingle_words)
 
-        labels = component_labels(links(_around_leaders(members)))
+        labels = component_labels(links(_around_leaders(members)).union(_same_id_links(sketches)))
         labels = component_labels(links(_still_apart(members, labels)), known=labels)
         classes = sketches.select("doc_id", F.col("original").alias("class_id"))
         classes = materialize(relabel(classes, "class_id", labels))
@@ -125,6 +125,15 @@ def _with_originals(sketches: DataFrame) -> DataFrame:
     return lookup(sketches, shared, "fingerprint").withColumn("original", original)
 
 
+def _same_id_links(sketches: DataFrame) -> DataFrame:
+    """Links between the originals of rows that have the same id but different texts."""
+    spans = sketches.groupBy("doc_id").agg(
+        F.min("original").alias("a"), F.max("original").alias("last")
+    )
+    split = materialize(spans.where(F.col("a") < F.col("last")).drop("last"))
+    return lookup(sketches, split, "doc_id", "inner").select("a", F.col("original").alias("b"))
+
+
 def _band_members(sketches: DataFrame) -> DataFrame:
     """The documents of every band that has several, with the band's smallest as ``leader``."""
     rows = sketches.select(

@@ -90,3 +90,15 @@ def test_no_documents(spark):
 def test_sample_documents_without_any_broadcast(spark, tiny_dir, nothing_fits_broadcast):
     texts = {row["doc_id"]: row["text"] for row in read_rows(tiny_dir, "documents")}
     assert sorted(dedup_documents(spark, tiny_dir).collect()) == brute_force(texts)
+
+
+def test_rows_of_one_id_share_a_class_even_if_each_copies_another_document(spark):
+    one, two, three = (prose(seed, 80) for seed in range(3))
+    documents = documents_of(spark, [(1, one), (2, two), (3, three), (7, one), (7, two)])
+    assert sorted(near_duplicate_classes(documents).collect()) == [
+        (1, 1, True),
+        (2, 1, False),
+        (3, 3, True),
+        (7, 1, False),
+        (7, 1, False),
+    ]
