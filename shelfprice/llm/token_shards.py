@@ -13,6 +13,7 @@ A corpus folder holds:
     The code length of each id, and the ids per block. It is written last.
 """
 
+import math
 import struct
 import uuid
 import zlib
@@ -34,6 +35,9 @@ from shelfprice.sources.task_files import open_folder
 
 MAGIC = b"HUFFIDS1"
 
+# A task sorts about this many coded bytes at most, so a larger corpus takes more tasks.
+SORTED_BYTES_PER_TASK = 512 << 20
+
 _HEADER = "<8sQQI"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _ENTRY = np.dtype([("doc_id", "<i8"), ("n_ids", "<u4"), ("n_bytes", "<u4")])
@@ -64,8 +68,11 @@ def write_token_shards(
     folder.create_folder()
     with scratch_folder(spark) as scratch:
         tokens = stage(_tokenized(documents, tokenizer_file, end_id), scratch / "tokens")
-        code = HuffmanCode(limited_code_lengths(_id_counts(tokens), max_code_bits), block_ids)
-        written = _written(_coded_in_order(tokens, code), folder / "shards", shard_bytes)
+        counts = _id_counts(tokens)
+        code = HuffmanCode(limited_code_lengths(counts, max_code_bits), block_ids)
+        coded_bytes = np.dot(counts, code.lengths) / 8
+        parts = max(task_slots(spark), math.ceil(coded_bytes / SORTED_BYTES_PER_TASK))
+        written = _written(_coded_in_order(tokens, code, parts), folder / "shards", shard_bytes)
         _with_starts(stage(written, scratch / "shards")).write.parquet((folder / "manifest").path)
     (folder / "code.json").write_json({"block_ids": block_ids, "lengths": code.lengths.tolist()})
 
@@ -129,10 +136,9 @@ def _id_counts(tokens: DataFrame) -> np.ndarray:
     return counts
 
 
-def _coded_in_order(tokens: DataFrame, code: HuffmanCode) -> DataFrame:
+def _coded_in_order(tokens: DataFrame, code: HuffmanCode, parts: int) -> DataFrame:
     # The cuts come from the id column alone; sampling the coded rows would code them twice.
-    parts = task_slots(tokens.sparkSession)
-    shares = F.lit([part / parts for part in range(1, parts + 1)])
+    shares = F.lit(np.arange(1, parts + 1) / parts)
     quantiles = tokens.agg(F.percentile_approx("doc_id", shares, 100 * parts)).first()[0]
     cuts = np.array((quantiles or [])[:-1], np.int64)
 
