@@ -72,16 +72,32 @@ class Split:
         return Record(header_fields(head), rest[: -len(_END)], successor)
 
     def _successor(self, offset: int) -> int | None:
+        """Where the whole record at ``offset`` ends. Its payload is never held in memory."""
         if self._compressed:
-            return self._inflate(offset, len)
+            return self._member_end(offset)
         wanted = _FIRST_READ
         while head := _HEAD.match(data := self._read(offset, wanted)):
             if len(data) < wanted or data.find(b"\n", head.end()) >= 0:
                 size = _record_size(data)
-                return offset + size if size and offset + size <= self._size else None
+                if not size or (end := offset + size) > self._size:
+                    return None
+                return end if self._read(end - len(_END), len(_END)) == _END else None
             wanted *= 4
         return None
 
+    def _member_end(self, offset: int) -> int | None:
+        """Where the gzip member at ``offset`` ends, if it holds exactly one whole record."""
+        head, tail, size = b"", b"", 0
+
+        def look(part: bytes) -> None:
+            nonlocal head, tail, size
+            if b"WARC/".startswith(head[:5]) and _END not in head:
+                head += part
+            tail, size = (tail + part[-len(_END) :])[-len(_END) :], size + len(part)
+
+        end = self._inflate(offset, look)
+        return end if tail == _END and _record_size(head) == size else None
+
     def _inflate(self, offset: int, consume) -> int | None:
         """Pass a gzip member's content to ``consume`` bit by bit, and return where it ends."""
         member, wanted = zlib.decompressobj(GZIP), _FIRST_READ

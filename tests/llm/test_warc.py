@@ -4,10 +4,12 @@ import hashlib
 from collections import Counter
 from datetime import UTC, datetime
 
+import pyarrow as pa
 import pytest
 
 from shelfprice.llm.jobs import archive_pages
 from shelfprice.llm.warc import page_id_of, read_archives, write_archives
+from shelfprice.llm.warc_records import Split
 from shelfprice.sources.tables import small_table
 from tests.llm.corpus import ODD_TEXTS, read_rows, with_clashing_columns
 
@@ -88,6 +90,26 @@ def test_a_broken_chain_is_reported(spark, tmp_path):
     assert [row.payload for row in salvaged] == [b"a"]
 
 
+@pytest.mark.parametrize("compressed", [False, True])
+def test_a_record_without_its_ending_is_no_candidate(compressed):
+    # Deliberately damaged: the second record has the right length but ends in other bytes.
+    records = [resource(b"a"), resource(b"b" * 9000)[:-1] + b"!", resource(b"c" * 3_000_000)]
+    first, second, third = map(gzip.compress, records) if compressed else records
+    data = first + second + third
+    split = Split(pa.BufferReader(data), 0, len(first + second) + 1, compressed)
+    assert list(split.candidates()) == [(0, len(first)), (len(first + second), len(data))]
+
+
+def test_what_is_salvaged_does_not_depend_on_the_splits(spark, tmp_path):
+    # Deliberately damaged: the second record has the right length but ends in other bytes.
+    records = [resource(b"a"), resource(b"b" * 99)[:-1] + b"!", resource(b"c")]
+    (tmp_path / "cut.warc").write_bytes(b"".join(records))
+    (tmp_path / "cut.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    for split_bytes in (160, 1 << 20):
+        salvaged = read_archives(spark, str(tmp_path), split_bytes, strict=False).collect()
+        assert [row.payload for row in salvaged] == [b"a", b"a"]
+
+
 def test_no_pages(spark, tmp_path):
     assert round_trip(spark, tmp_path, []) == []
 
