@@ -19,21 +19,31 @@ log = logging.getLogger(__name__)
 
 
 def ingest_catalog_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    csv_dir: str | None = None,
+    part_bytes: int = deliveries.PART_BYTES,
 ) -> DataFrame:
     """Load delivered catalog CSV files into a typed table, and return all its records.
 
     Files come from the table ``catalog_csv``, or from the folder ``csv_dir``. Files with a wrong
     header and malformed records are quarantined with the reason. No file name is loaded twice.
+    A large file in the folder is read by one task per ``part_bytes``.
     """
     table = job_folder(spark, output_dir)
-    deliveries.load_new_files(_delivered_files(spark, data_dir, csv_dir), table)
+    deliveries.load_new_files(_delivered_files(spark, data_dir, csv_dir, part_bytes, table), table)
     return deliveries.read_accepted(table)
 
 
-def audit_catalog_csv(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
+def audit_catalog_csv(
+    spark: SparkSession,
+    data_dir: str,
+    csv_dir: str | None = None,
+    part_bytes: int = deliveries.PART_BYTES,
+) -> DataFrame:
     """Report for each delivered file its header check and how many records fail which check."""
-    return deliveries.audit_files(_delivered_files(spark, data_dir, csv_dir))
+    return deliveries.audit_files(_delivered_files(spark, data_dir, csv_dir, part_bytes))
 
 
 def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +130,13 @@ def _stored_catalog(folder: Location) -> DataFrame:
     return changes.apply_changes(catalog, winners)
 
 
-def _delivered_files(spark: SparkSession, data_dir: str, csv_dir: str | None) -> DataFrame:
+def _delivered_files(
+    spark: SparkSession,
+    data_dir: str,
+    csv_dir: str | None,
+    part_bytes: int,
+    table: Location | None = None,
+) -> DataFrame:
     if csv_dir is not None:
-        return deliveries.read_delivery_folder(spark, csv_dir)
-    return read_table(spark, data_dir, "catalog_csv", spread=True)
+        return deliveries.read_delivery_folder(spark, csv_dir, part_bytes, table)
+    return read_table(spark, data_dir, "catalog_csv", spread=True).select("file_name", "csv_text")

@@ -5,11 +5,13 @@ rejects a record, nor read multi-line records from a column, so records and fiel
 regular expressions. These never backtrack, and broken quoting cannot stop them.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfprice.functions import patterns
+from shelfprice.session import materialize
+from shelfprice.sources.csv_parts import cut_between_records, with_text
 from shelfprice.sources.location import Location
 from shelfprice.sources.outputs import is_published, publish, published_versions
 from shelfprice.sources.tables import PRICED_PRODUCTS, empty_table, read_folder_files
@@ -17,7 +19,9 @@ from shelfprice.sources.tables import PRICED_PRODUCTS, empty_table, read_folder_
 HEADER = ",".join(PRICED_PRODUCTS.names)
 RECORD_FAULTS = ("bad_shape", "bad_id", "bad_price")
 FEW_FILES = 1000
+PART_BYTES = 32 << 20
 
+_FILE_NAMES = "*.[cC][sS][vV]"
 _RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n)|")++'
 _FIELD_AFTER_COMMA = r',((?:"[^"]*+"|[^",]++|")*+)'
 _INTEGER = r"\A-?[0-9]++\z"
@@ -32,10 +36,23 @@ _PARTS = {
 }
 
 
-def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder whose names end in ``.csv``, in any case, one per row."""
-    files = read_folder_files(spark, folder, "*.[cC][sS][vV]")
-    return files.select("file_name", F.col("content").cast("string").alias("csv_text"))
+def read_delivery_folder(
+    spark: SparkSession, folder: str, part_bytes: int = PART_BYTES, table: Location | None = None
+) -> DataFrame:
+    """The files of a folder whose names end in ``.csv``, in any case, one per row.
+
+    A file of more than ``part_bytes`` becomes several rows of whole records, each with the number
+    of ``records_before`` it. Such a file is not opened if ``table`` has loaded it already.
+    """
+    files = read_folder_files(spark, folder, _FILE_NAMES, part_bytes)
+    small = files.select("file_name", F.col("content").cast("string").alias("csv_text"))
+    listing = spark.read.load(str(folder), "binaryFile", pathGlobFilter=_FILE_NAMES)
+    large = listing.where(F.col("length") > part_bytes).select(_file_name(), "path", "length")
+    if table is not None and not large.isEmpty():
+        large = unseen_files(large, table)
+    if large.isEmpty():
+        return small
+    return small.withColumn("records_before", F.lit(0)).union(_numbered_parts(large, part_bytes))
 
 
 def check_records(files: DataFrame) -> DataFrame:
@@ -44,12 +61,16 @@ def check_records(files: DataFrame) -> DataFrame:
     A file's first record is its ``header``. If that is wrong or missing, one ``bad_header`` row
     stands for the whole file. A later record is ``accepted`` or has the first of the RECORD_FAULTS.
     """
-    records = F.col("records")
-    usable = F.when(F.get(records, 0) == HEADER, records).otherwise(F.array(F.get(records, 0)))
+    if "records_before" not in files.columns:
+        files = files.withColumn("records_before", F.lit(0))
+    records, before = F.col("records"), F.col("records_before")
+    first = F.get(records, 0)
+    usable = F.when((before > 0) | (first == HEADER), records).otherwise(F.array(first))
     record, fields = F.col("record"), F.col("fields")
     cut = (
         files.withColumn("records", patterns.find_all(F.col("csv_text"), _RECORD))
-        .select("file_name", F.posexplode(usable).alias("record_no", "record"))
+        .select("file_name", before, F.posexplode(usable).alias("place", "record"))
+        .select("file_name", (before + F.col("place")).cast("int").alias("record_no"), "record")
         .withColumn("fields", _fields(record))
         .withColumns(
             {name: _unquote(F.get(fields, at)) for at, name in enumerate(PRICED_PRODUCTS.names)}
@@ -129,6 +150,31 @@ def read_quarantine(table: Location) -> DataFrame:
     return _read_part(table, "quarantine")
 
 
+def _file_name() -> Column:
+    return F.substring_index("path", "/", -1).alias("file_name")
+
+
+def _numbered_parts(files: DataFrame, part_bytes: int) -> DataFrame:
+    """The parts of large files. Of a file with a wrong header, only the part that shows it."""
+    texts = with_text(cut_between_records(files, part_bytes))
+    counted = texts.withColumn("records", patterns.find_all(F.col("csv_text"), _RECORD)).select(
+        "path",
+        "start",
+        "end",
+        F.size("records").alias("n_records"),
+        (F.get("records", 0) == HEADER).alias("is_headed"),
+    )
+    file, n_records = Window.partitionBy("path"), F.col("n_records")
+    blank_last = file.orderBy(n_records == 0, "start")
+    numbered = materialize(counted).withColumns(
+        {
+            "records_before": F.sum(n_records).over(blank_last) - n_records,
+            "wanted": F.first("is_headed").over(blank_last) | (F.rank().over(blank_last) == 1),
+        }
+    )
+    return with_text(numbered.where("wanted")).select(_file_name(), "csv_text", "records_before")
+
+
 def _read_part(table: Location, part: str) -> DataFrame:
     schema = StructType.fromDDL(_PARTS[part])
     folders = (load / "records" / f"part={part}" for load in published_versions(table))

@@ -188,8 +188,13 @@ def read_file(
     return rows
 
 
-def read_folder_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The ``file_name`` and ``content`` of each file of a folder that matches, even if empty."""
+def read_folder_files(
+    spark: SparkSession, folder: str, pattern: str = "*", most_bytes: int | None = None
+) -> DataFrame:
+    """The ``file_name`` and ``content`` of each file of a folder that matches, even if empty.
+
+    Files of more than ``most_bytes`` are left for the caller to read in parts.
+    """
 
     def name_of(address: str) -> Column:
         # Spark gives the name percent-encoded, with any plus sign standing for itself.
@@ -197,11 +202,13 @@ def read_folder_files(spark: SparkSession, folder: str, pattern: str = "*") -> D
         return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
     files = spark.read.load(str(folder), "binaryFile", pathGlobFilter=pattern)
-    filled = files.select(name_of("_metadata.file_name"), "content")
+    filled = files.select(name_of("_metadata.file_name"), "content", "length")
     # Spark lists empty files but gives no rows for them.
     listed = small_table(spark, [(address,) for address in files.inputFiles()], "address string")
     empty = listed.select(name_of("address")).join(filled, "file_name", "anti")
-    return filled.union(empty.withColumn("content", F.lit(b"")))
+    if most_bytes is not None:
+        filled = filled.where(F.col("length") <= most_bytes)
+    return filled.drop("length").union(empty.withColumn("content", F.lit(b"")))
 
 
 def conform(rows: DataFrame, schema: StructType, source: str) -> DataFrame:

@@ -9,6 +9,7 @@ from datetime import datetime
 import pytest
 
 from shelfprice.plans import ingestion
+from shelfprice.session import materialize
 from shelfprice.sources import deliveries, outputs, tables
 from shelfprice.sources.location import Location
 from tests.odd_tables import odd_tables
@@ -119,6 +120,35 @@ def test_a_folder_and_a_table_of_the_same_files_get_the_same_audit(spark, tmp_pa
     assert_same_rows(from_folder, ingestion.audit_catalog_csv(spark, data_dir).toArrow())
 
 
+def test_files_read_in_parts_give_the_same_numbered_records(spark, tmp_path):
+    files = FILES | {
+        "long + 100% é.csv": f'{HEADER}\n1,"' + 'é""\n' * 20 + f'",b,2\n{HEADER}\n2,a,b,3',
+        "open.csv": f'{HEADER}\n1,"a,b,2\n' + "2,a,b,3\n" * 9,
+        "late_header.csv": "\n" * 50 + f"{HEADER}\n1,a,b,2\n" + "\n" * 70,
+        "wrong_header.csv": f"{'x' * 45}\n{HEADER}\n1,a,b,2\n",
+        "blank.csv": "\r\n" * 40,
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content.encode())
+    whole = deliveries.read_delivery_folder(spark, tmp_path)
+    parts = materialize(deliveries.read_delivery_folder(spark, tmp_path, part_bytes=43))
+    assert parts.count() > len(files)
+    found, expected = (Counter(deliveries.check_records(rows).collect()) for rows in (parts, whole))
+    assert found == expected
+
+
+def test_a_file_too_large_for_one_cell_is_loaded_once(spark, tmp_path):
+    content = HEADER + "".join(f'\n{n},"two\nlines",,{n}' for n in range(300))
+    (tmp_path / "large.csv").write_text(content)
+    spark.conf.set(LARGEST_FILE, 3000)
+    try:
+        for _ in range(2):
+            rows = ingestion.ingest_catalog_csv(spark, "", tmp_path / "_table", tmp_path, 3000)
+            assert Counter(rows.collect()) == accepted([("large.csv", content)])
+    finally:
+        spark.conf.unset(LARGEST_FILE)
+
+
 def test_a_rerun_does_not_read_the_files_that_are_loaded(spark, tmp_path):
     (tmp_path / "old.csv").write_text(HEADER)
     table = Location(spark, str(tmp_path / "_table"))
