@@ -11,7 +11,7 @@ from shelfprice.functions import metrics
 from shelfprice.functions.columns import constant_array, finite_or_null, is_finite, named, record
 from shelfprice.functions.prices import ERROR_BANDS, band_names, price_band
 from shelfprice.operators.joins import lookup
-from shelfprice.session import collect_small
+from shelfprice.session import collect_small, materialize
 
 ALL_BANDS = "all"
 
@@ -34,7 +34,9 @@ def run_metrics(predictions: DataFrame, truth: DataFrame) -> DataFrame:
     actual = truth.select(
         "sample_id", finite_or_null(F.col("price")).alias("actual"), F.lit(True).alias("known")
     )
-    joined = lookup(predictions, actual, "sample_id").withColumns(
+    # Stored, because coverage and errors are aggregated by different keys.
+    joined = lookup(predictions.select("run_name", "sample_id", "price"), actual, "sample_id")
+    joined = materialize(joined).withColumns(
         {
             "predicted": finite_or_null(F.col("price")),
             "band": price_band(F.col("actual"), ERROR_BANDS),
