@@ -36,7 +36,7 @@ def scores(model, rows):
     return [row.score for row in model.score(rows, "inputs", "score").orderBy("id").collect()]
 
 
-@pytest.mark.parametrize("ending", [{}, {"stop_early": True}])
+@pytest.mark.parametrize("ending", [{}, {"stop_early": True}, {"patience": 3}])
 def test_the_trees_are_those_of_spark_ml(examples, monkeypatch, ending):
     learner = BoostedTrees(12, rate=0.7, depth=3, row_share=1, feature_share=1, **ending)
     dense = learner.fit(examples)
