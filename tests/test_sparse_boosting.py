@@ -1,8 +1,11 @@
 """Boosting in sparse form against Spark ML. All rows are made up for the tests."""
 
+import gc
+
 import numpy as np
 import pytest
 
+from shelfprice.models import sparse_boosting
 from shelfprice.models.blocks import Levels
 from shelfprice.models.examples import Examples
 from shelfprice.models.fitting import Predictor, Recipe, boosting_rounds
@@ -71,3 +74,15 @@ def test_thousands_of_levels_stay_sparse_and_are_saved(spark, tmp_path):
     publish_model(fitted, Location(spark, str(tmp_path)))
     scored = load_model(Location(spark, str(tmp_path)), Predictor).score(rows).toPandas()
     assert np.allclose(scored.score, scored.label)
+
+
+def test_workers_collect_new_garbage_without_walking_their_modules(spark):
+    def walked_and_freed(_):
+        sparse_boosting._spare_loaded_modules()
+        walked, cycle = len(gc.get_objects()), []
+        cycle.append(cycle)
+        del cycle
+        return walked, gc.collect()
+
+    ((walked, freed),) = spark.sparkContext.parallelize([0], 1).map(walked_and_freed).collect()
+    assert walked <= sparse_boosting._MOST_WALKED_OBJECTS and freed > 0
