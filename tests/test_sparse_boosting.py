@@ -5,7 +5,7 @@ import gc
 import numpy as np
 import pytest
 
-from shelfprice.models import sparse_boosting
+from shelfprice.models import binning, sparse_boosting
 from shelfprice.models.blocks import Levels
 from shelfprice.models.examples import Examples
 from shelfprice.models.fitting import Predictor, Recipe, boosting_rounds
@@ -86,3 +86,16 @@ def test_workers_collect_new_garbage_without_walking_their_modules(spark):
 
     ((walked, freed),) = spark.sparkContext.parallelize([0], 1).map(walked_and_freed).collect()
     assert walked <= sparse_boosting._MOST_WALKED_OBJECTS and freed > 0
+
+
+@pytest.mark.parametrize(("bins", "count", "n_groups"), [(32, 2, 2), (32, 1, 4), (4, 3, 4)])
+def test_features_summed_in_pairs_keep_their_own_sums(bins, count, n_groups):
+    random = np.random.default_rng(7)
+    lines = random.integers(bins, size=(5, 20_000), dtype=np.uint8)
+    groups = np.minimum(random.integers(n_groups, size=20_000, dtype=np.uint8), count)
+    values = random.integers(-99, 99, 20_000) / 8
+    expected = np.zeros((count + 1, 6, bins), complex)
+    for at, line in enumerate([*lines, 0]):
+        np.add.at(expected, (groups, at, line), values + 1j)
+    found = binning._sums_by_bin(lines, bins, groups, count, values)
+    assert np.array_equal(found, expected[:count])
