@@ -88,6 +88,36 @@ def test_workers_collect_new_garbage_without_walking_their_modules(spark):
     assert walked <= sparse_boosting._MOST_WALKED_OBJECTS and freed > 0
 
 
+def calls_of(monkeypatch, method):
+    """A list that gets the cached rows of every later call of one of their methods."""
+    calls, original = [], getattr(sparse_boosting._Residuals, method)
+
+    def noted(residuals, *arguments):
+        calls.append(residuals)
+        return original(residuals, *arguments)
+
+    monkeypatch.setattr(sparse_boosting._Residuals, method, noted)
+    return calls
+
+
+def test_a_foreseen_first_split_saves_a_pass_and_changes_no_tree(examples, monkeypatch):
+    monkeypatch.setattr("shelfprice.models.trees.DENSE_CELLS", 0)
+    learner, passes = BoostedTrees(6, depth=2, row_share=1), calls_of(monkeypatch, "histograms")
+    model, with_forecast = learner.fit(examples), len(passes)
+    monkeypatch.setattr(sparse_boosting, "_forecast", lambda root, outputs: None)
+    assert learner.fit(examples) == model
+    assert with_forecast < len(passes) - with_forecast == 12
+
+
+def test_validation_waits_until_patience_could_run_out(examples, monkeypatch):
+    monkeypatch.setattr("shelfprice.models.trees.DENSE_CELLS", 0)
+    monkeypatch.setattr(sparse_boosting, "_ROUNDS_PER_LINEAGE", 10)
+    updates = calls_of(monkeypatch, "update")
+    model, errors = BoostedTrees(15, depth=1, patience=20).grow_until_stale(examples)
+    assert updates.count(updates[-1]) == 2
+    assert errors == pytest.approx(model.learning_curve(examples.validation))
+
+
 @pytest.mark.parametrize(("bins", "count", "n_groups"), [(32, 2, 2), (32, 1, 4), (4, 3, 4)])
 def test_features_summed_in_pairs_keep_their_own_sums(bins, count, n_groups):
     random = np.random.default_rng(7)
