@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from shelfprice.models import linear
+from shelfprice.functions.matrices import SparseRows
+from shelfprice.models import fitting, linear, packaged
 from shelfprice.models.examples import Examples
 from shelfprice.sources.tables import small_table
 
@@ -25,3 +26,15 @@ def test_many_sparse_rows_are_solved_exactly_without_repeated_passes(spark, monk
     exact = np.linalg.solve(centred.T @ centred + 2 * np.eye(width), centred.T @ labels)
     assert model.weights == pytest.approx(exact, abs=1e-9)
     assert model.intercept == pytest.approx((labels - matrix @ exact).mean())
+
+
+@pytest.mark.parametrize("shares", [[0.01, 0.9, 0.02, 0.3, 0], [0.5, 1], [0.01, 0.02], [0]])
+def test_only_rare_features_are_multiplied_entry_by_entry(shares):
+    random, width = np.random.default_rng(3), len(shares)
+    matrix = random.random((2000, width)) * (random.random((2000, width)) < shares)
+    inputs = SparseRows(len(matrix), *matrix.nonzero(), matrix[matrix != 0])
+    starts, sums = np.cumsum(np.arange(width, 0, -1)) - width, np.zeros(width * (width + 1) // 2)
+    rare = linear._add_common_products(sums, starts, inputs)
+    assert set(rare.columns) == {at for at, share in enumerate(shares) if 0 < share < 0.05}
+    linear._add_rare_products(sums, starts, rare)
+    assert sums == pytest.approx((matrix.T @ matrix)[np.triu_indices(width)])
