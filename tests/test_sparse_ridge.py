@@ -38,3 +38,25 @@ def test_only_rare_features_are_multiplied_entry_by_entry(shares):
     assert set(rare.columns) == {at for at, share in enumerate(shares) if 0 < share < 0.05}
     linear._add_rare_products(sums, starts, rare)
     assert sums == pytest.approx((matrix.T @ matrix)[np.triu_indices(width)])
+
+
+def test_many_texts_are_solved_exactly_without_being_stored(spark, monkeypatch):
+    random = np.random.default_rng(2)
+    texts = [" ".join(f"w{word}" for word in random.zipf(1.4, 12) % 200) for _ in range(600)]
+    prices = random.lognormal(3, 1, len(texts) + 1)
+    rows = list(zip(range(len(prices)), [None, *texts], prices.tolist(), strict=True))
+    catalog = small_table(spark, rows, "sample_id long, catalog_content string, price double")
+    monkeypatch.setattr(packaged, "MOST_STORED_TEXTS", 100)
+    for storing in ("laid_out", "materialize"):
+        monkeypatch.setattr(fitting, storing, None)
+    model = packaged.train_text_model(catalog, ["w3"])
+
+    (member,) = model.members
+    weighed = member.features.add(model.preparation.apply(catalog), "inputs")
+    matrix, labels = np.zeros((len(rows), member.features.width)), np.log1p(prices)
+    for row, inputs in weighed.select("sample_id", "inputs").collect():
+        matrix[row, inputs.columns] = inputs["values"]
+    centred = matrix - matrix.mean(axis=0)
+    exact = np.linalg.solve(centred.T @ centred + np.eye(matrix.shape[1]), centred.T @ labels)
+    assert member.models["ridge"].weights == pytest.approx(exact, abs=1e-9)
+    assert member.models["ridge"].intercept == pytest.approx((labels - matrix @ exact).mean())
