@@ -129,3 +129,41 @@ def test_features_summed_in_pairs_keep_their_own_sums(bins, count, n_groups):
         np.add.at(expected, (groups, at, line), values + 1j)
     found = binning._sums_by_bin(lines, bins, groups, count, values)
     assert np.array_equal(found, expected[:count])
+
+
+def test_features_too_scarce_to_split_a_node_stay_in_the_tasks(examples, monkeypatch):
+    monkeypatch.setattr("shelfprice.models.trees.DENSE_CELLS", 0)
+    learner, sent = BoostedTrees(2, depth=5, row_share=1, feature_share=1), []
+
+    def noted(whole, part):
+        sent.append(len(part[0]))
+        return binning.remainder(whole, part)
+
+    def keep_all(histogram, bins, rows):
+        return binning.part_off_scarce(histogram, bins, 0)
+
+    monkeypatch.setattr(sparse_boosting, "remainder", noted)
+    model, fewer = learner.fit(examples), sum(sent)
+    monkeypatch.setattr(sparse_boosting, "part_off_scarce", keep_all)
+    assert learner.fit(examples) == model
+    assert fewer < sum(sent) - fewer
+
+
+def made_up_block(height, seed):
+    """Each row's cell of six features with four bins each, and the same as a block."""
+    random, first = np.random.default_rng(seed), np.arange(0, 25, 4, dtype=np.int32)
+    zero = first[:-1] + np.int32([0, 2, 0, 1, 3, 0])
+    bins = binning.Bins(np.arange(24) // 4, np.zeros(24), first, zero, np.arange(6) < 2)
+    drawn = first[:-1] + random.integers(4, size=(height, 6), dtype=np.int32)
+    cells = np.where(random.random((height, 6)) < 0.4, drawn, zero)
+    return cells, binning.binned_rows(bins, np.full(height, 6), cells.ravel())
+
+
+def test_rows_reach_their_leaves_on_either_side_of_zero():
+    cells, rows = made_up_block(500, 1)
+    splits, expected = [], np.zeros(500, int)
+    for cell in np.random.default_rng(2).permutation(24).tolist():
+        assert np.array_equal(rows.leaves(splits), expected)
+        if cell % 4 < 3:
+            splits.append((len(splits) // 2, cell // 4, cell, 0.0))
+            expected[(expected == splits[-1][0]) & (cells[:, cell // 4] > cell)] = len(splits)
