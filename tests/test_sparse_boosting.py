@@ -167,3 +167,13 @@ def test_rows_reach_their_leaves_on_either_side_of_zero():
         if cell % 4 < 3:
             splits.append((len(splits) // 2, cell // 4, cell, 0.0))
             expected[(expected == splits[-1][0]) & (cells[:, cell // 4] > cell)] = len(splits)
+
+
+def test_a_task_joins_its_blocks_without_changing_draws_or_trees(examples, monkeypatch):
+    monkeypatch.setattr("shelfprice.models.trees.DENSE_CELLS", 0)
+    bins = binning.find_bins(examples.rows, 700, examples.width, 32, 1)
+    assert sparse_boosting._binned_blocks(examples.rows, bins, 1).count() == 1
+    model = BoostedTrees(2, depth=3).fit(examples)
+    monkeypatch.setattr(sparse_boosting, "_JOINED_ROWS", 0)
+    assert sparse_boosting._binned_blocks(examples.rows, bins, 1).count() == 3
+    assert BoostedTrees(2, depth=3).fit(examples) == model
