@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from shelfprice.models import binning, sparse_boosting
-from shelfprice.models.blocks import Levels
+from shelfprice.models.blocks import Levels, Numbers
 from shelfprice.models.examples import Examples
 from shelfprice.models.fitting import Predictor, Recipe, boosting_rounds
 from shelfprice.models.persistence import load_model, publish_model
@@ -177,3 +177,36 @@ def test_a_task_joins_its_blocks_without_changing_draws_or_trees(examples, monke
     monkeypatch.setattr(sparse_boosting, "_JOINED_ROWS", 0)
     assert sparse_boosting._binned_blocks(examples.rows, bins, 1).count() == 3
     assert BoostedTrees(2, depth=3).fit(examples) == model
+
+
+@pytest.mark.parametrize(("count", "n_groups"), [(1, 1), (1, 3), (3, 3), (3, 5)])
+@pytest.mark.parametrize("may_sort", [False, True])
+def test_well_filled_histograms_need_no_sorting(monkeypatch, count, n_groups, may_sort):
+    random, parts, expected = np.random.default_rng(3), [], np.zeros((count + 1, 25), complex)
+    blocks = [made_up_block(height, height) for height in (200, 900)]
+    if may_sort:
+        monkeypatch.setattr(binning, "_TABLE_PLACES", 0)
+    else:
+        monkeypatch.delattr(np, "argsort")
+    for cells, rows in blocks:
+        groups = np.minimum(random.integers(n_groups, size=len(cells), dtype=np.uint8), count)
+        values = random.integers(-99, 99, len(cells)) / 8
+        for column in [*cells.T, 24]:
+            np.add.at(expected, (groups, column), values + 1j)
+        expected[:, rows.zero] = 0
+        parts += rows.histograms(groups, count, values)
+    cells, sums = binning.added_up(parts)
+    assert np.array_equal(cells, np.flatnonzero(expected[:count]))
+    assert np.array_equal(sums, expected.take(cells))
+
+
+def test_folds_boosted_side_by_side_divide_the_cores(spark, monkeypatch):
+    monkeypatch.setattr("shelfprice.models.trees.DENSE_CELLS", 0)
+    monkeypatch.setattr("shelfprice.models.fitting.training_tasks", lambda n_rows: 3)
+    monkeypatch.setattr(sparse_boosting, "_FEWEST_TASK_ENTRIES", 1)
+    rows = spark.range(300).selectExpr("id AS sample_id", "id % 3 AS fold", "id / 9 AS label")
+    recipe = Recipe(Numbers(["sample_id"]), {"score": BoostedTrees(1, depth=1)})
+    passes = calls_of(monkeypatch, "histograms")
+    recipe.fit(rows)
+    recipe.fit_folds(rows, 3)
+    assert [residuals.blocks.getNumPartitions() for residuals in passes] == [3, 2, 2, 2]
