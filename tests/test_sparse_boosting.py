@@ -210,3 +210,11 @@ def test_folds_boosted_side_by_side_divide_the_cores(spark, monkeypatch):
     recipe.fit(rows)
     recipe.fit_folds(rows, 3)
     assert [residuals.blocks.getNumPartitions() for residuals in passes] == [3, 2, 2, 2]
+
+
+def test_a_plainly_large_table_is_not_counted_feature_by_feature(examples, monkeypatch):
+    monkeypatch.setattr("shelfprice.models.trees.DENSE_CELLS", 700 * 6)
+    assert isinstance(BoostedTrees(1, depth=1).fit(examples), BoostedModel)
+    monkeypatch.setattr("shelfprice.models.trees.DENSE_CELLS", 700 * 2)
+    monkeypatch.delattr("shelfprice.models.trees.Splittable.find")
+    assert isinstance(BoostedTrees(1, depth=1).fit(examples), SparseBoostedModel)
