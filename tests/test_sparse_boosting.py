@@ -1,12 +1,13 @@
 """Boosting in sparse form against Spark ML. All rows are made up for the tests."""
 
 import gc
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from shelfprice.models import binning, sparse_boosting
-from shelfprice.models.blocks import Levels, Numbers
+from shelfprice.models import binning, sparse_boosting, trees
+from shelfprice.models.blocks import Joined, Levels, Numbers
 from shelfprice.models.examples import Examples
 from shelfprice.models.fitting import Predictor, Recipe, boosting_rounds
 from shelfprice.models.persistence import load_model, publish_model
@@ -218,3 +219,79 @@ def test_a_plainly_large_table_is_not_counted_feature_by_feature(examples, monke
     monkeypatch.setattr("shelfprice.models.trees.DENSE_CELLS", 700 * 2)
     monkeypatch.delattr("shelfprice.models.trees.Splittable.find")
     assert isinstance(BoostedTrees(1, depth=1).fit(examples), SparseBoostedModel)
+
+
+@pytest.fixture(scope="module")
+def products(spark):
+    return spark.range(600).selectExpr(
+        "id AS sample_id",
+        "id % 2 AS fold",
+        "string(id % 7) AS brand",
+        "id / 300 + id % 7 / 4 + 2 * sin(id * id) AS label",
+    )
+
+
+def test_the_boosters_of_a_recipe_share_their_passes(products, monkeypatch):
+    monkeypatch.setattr(trees, "DENSE_CELLS", 0)
+    learners = {"one": BoostedTrees(2, depth=2), "two": BoostedTrees(2, depth=3, seed=1)}
+    passes = calls_of(monkeypatch, "histograms")
+    Recipe(Joined([Numbers(["sample_id"]), Levels(["brand"])]), learners).fit(products)
+    assert len(passes) == 2 * 3
+
+
+def test_boosters_that_share_passes_grow_the_trees_they_would_alone(examples, monkeypatch):
+    monkeypatch.setattr(trees, "DENSE_CELLS", 0)
+    monkeypatch.setattr(binning, "QUANTILE_ROWS", 200)
+    boosters = [
+        BoostedTrees(7, rate=0.9, depth=2, bins=4, stop_early=True),
+        BoostedTrees(2, depth=5, min_leaf=5, bins=8, seed=1),
+        BoostedTrees(6, rate=0.5, depth=2, row_share=1, bins=8, patience=4, seed=2),
+    ]
+    alone = [booster.fit(examples) for booster in boosters]
+    assert trees.fit_boosters(boosters, examples) == alone
+    monkeypatch.setattr(binning, "_TASK_TABLE_CELLS", 0)
+    monkeypatch.setattr(sparse_boosting, "COLLECTED_CELLS", 0)
+    monkeypatch.setattr(sparse_boosting, "_SPLITS_PER_UPDATE", 8)
+    monkeypatch.setattr(sparse_boosting, "_ROUNDS_PER_LINEAGE", 3)
+    assert trees.fit_boosters(boosters, examples) == alone
+
+
+def test_a_fit_beside_the_folds_is_that_of_their_most_rounds(products, monkeypatch):
+    monkeypatch.setattr(trees, "DENSE_CELLS", 0)
+    learner, features = BoostedTrees(10, rate=0.9, depth=2, stop_early=True), Numbers(["sample_id"])
+    learners = {"one": learner, "two": replace(learner, trees=3, depth=1, stop_early=False)}
+    by_fold, final = Recipe(features, learners).fit_folds_and_longest(products, 2)
+    rounds = {name: max(own) for name, own in boosting_rounds(by_fold).items()}
+    assert rounds["one"] < 5 and rounds["two"] == 3
+    sized = {name: replace(learners[name], trees=most) for name, most in rounds.items()}
+    assert final == Recipe(features, sized).fit(products)
+
+
+def test_a_failing_fold_ends_the_fit_that_waits_for_it(products):
+    recipe = Recipe(Numbers(["sample_id"]), {"score": BoostedTrees(1, depth=1)})
+    with pytest.raises(ValueError, match="cannot train"):
+        recipe.fit_folds_and_longest(products.where("fold = 0"), 1)
+
+
+def test_the_limits_of_indicators_are_not_searched_one_by_one(examples, monkeypatch):
+    searched, search = [], binning._thresholds
+    monkeypatch.setattr(binning, "_thresholds", lambda *own: searched.append(own) or search(*own))
+    bins = binning.find_bins(examples.rows, 700, examples.width, 32, 1)
+    assert len(searched) == 5
+    assert bins.limits[np.isin(bins.owners, [4, 6])].tolist() == [0.5, np.inf, 0, np.inf]
+    assert np.array_equal(bins.zero[[4, 6]], bins.first[[4, 6]])
+
+
+@pytest.mark.parametrize("n_groups", [3, 40])
+def test_rows_listed_by_row_give_the_same_histograms(monkeypatch, n_groups):
+    monkeypatch.setattr(binning, "_STEP_ENTRIES", 2)
+    random, (_, rows) = np.random.default_rng(4), made_up_block(300, 4)
+    groups = np.minimum(random.integers(n_groups, size=300, dtype=np.uint8), 3)
+    values, owners = random.integers(-99, 99, 300) / 8, np.append(np.arange(24) // 4, -2)
+    owners[rows.zero] = -1
+    features = list(np.packbits(random.random((3, 6)) < 0.7, axis=1))
+    plain, listed = (binning.GroupSums(np.arange(25), owners, 3, features) for _ in range(2))
+    plain.add(rows, groups, values)
+    listed.add(rows.listed_by_row(), groups, values)
+    assert plain.table is None and listed.table is not None
+    np.testing.assert_equal(list(listed.histograms()), list(plain.histograms()))
